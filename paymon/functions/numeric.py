@@ -27,31 +27,33 @@ def ratio_zero_den_as_one(num: Column, den: Column) -> Column:
     return num.cast("double") / F.when(d == 0, F.lit(1.0)).otherwise(d)
 
 
-def _exact_sign_of_5z_minus(z: Column, target: Column) -> Column:
-    """Sign of ``5*z - target`` computed without rounding error.
+def _exact_sign_of_scaled_minus(z: Column, factor: float, target: Column) -> Column:
+    """Sign of ``factor*z - target`` computed without rounding error.
 
     ``z`` is split into two halves of at most 26 significant bits (Veltkamp),
-    so ``5*hi`` and ``5*lo`` are exact doubles; ``5*hi - target`` is exact
-    because both are within a factor of two; the final sum keeps its sign.
+    so ``factor*hi`` and ``factor*lo`` are exact doubles for a factor of up
+    to 26 bits; ``factor*hi - target`` is exact because both are within a
+    factor of two; the final sum keeps its sign.
     """
     c = z * F.lit(134217729.0)
     hi = c - (c - z)
     lo = z - hi
-    return F.signum((hi * F.lit(5.0) - target) + lo * F.lit(5.0))
+    return F.signum((hi * F.lit(factor) - target) + lo * F.lit(factor))
 
 
-def format_one_decimal_exact(z: Column) -> Column:
-    """Print a double with one decimal, rounding its exact binary value half to even.
+def round_half_even_exact(z: Column, digits: int) -> Column:
+    """Round a double to ``digits`` decimals as Python's ``round`` does.
 
-    This is how Python's ``format(z, '.1f')`` behaves: ``-3.25`` (exact in
-    binary) prints ``-3.2`` and ``-2.85`` (just above 2.85 in magnitude)
-    prints ``-2.9``. Java's formatter rounds the shortest decimal text half
-    up, so the rounding is done here and only the result is printed.
+    The exact binary value is rounded, ties to even: ``round(0.0625, 3)`` is
+    0.062 while ``round(2.675, 2)`` is 2.67 (2.675 is just below in binary).
+    Far from a tie ``rint`` of the scaled value is already right; near one,
+    the side is decided exactly.
     """
-    t = z * F.lit(10.0)
+    scale = float(10 ** digits)
+    t = z * F.lit(scale)
     half = F.floor(t).cast("double") + F.lit(0.5)
-    # z*10 - half == 2 * (5z - half/2); only its sign matters.
-    sign = _exact_sign_of_5z_minus(z, half / F.lit(2.0))
+    # z*scale - half == 2 * ((scale/2)*z - half/2); only its sign matters.
+    sign = _exact_sign_of_scaled_minus(z, scale / 2.0, half / F.lit(2.0))
     lower = half - F.lit(0.5)
     even = F.when(F.pmod(lower, F.lit(2.0)) == 0, lower).otherwise(lower + F.lit(1.0))
     near_tie = F.abs(t - half) < F.lit(1e-6)
@@ -59,7 +61,18 @@ def format_one_decimal_exact(z: Column) -> Column:
          .when(sign > 0, half + F.lit(0.5))
          .when(sign < 0, lower)
          .otherwise(even))
-    return F.format_string("%.1f", k / F.lit(10.0))
+    return k / F.lit(scale)
+
+
+def format_one_decimal_exact(z: Column) -> Column:
+    """Print a double with one decimal, rounding its exact binary value half to even.
+
+    This is how Python's ``format(z, '.1f')`` behaves: ``-3.25`` (exact in
+    binary) prints ``-3.2`` and ``-2.85`` (just above 2.85 in magnitude)
+    prints ``-2.9``. Java's formatter rounds the shortest decimal text half
+    up, so the rounding is done here and only the result is printed.
+    """
+    return F.format_string("%.1f", round_half_even_exact(z, 1))
 
 
 def decimal_round_half_up(col: Column, digits: int, precision: int) -> Column:
