@@ -72,3 +72,34 @@ def cut_lineage(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(storage_root(spark) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per context).
+
+    Jobs with Pandas UDFs run library functions on the executors. Where the
+    package is not installed there, a zip of it is written to the storage
+    root and registered with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{storage_root(spark)}/paymon/pyfiles/{uuid.uuid4().hex}"
+    os.makedirs(target.removeprefix("file:"), exist_ok=True)
+    zip_path = f"{target}/paymon.zip"
+    with zipfile.ZipFile(zip_path.removeprefix("file:"), "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(key)
