@@ -31,6 +31,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, path)
 
 
+def table_exists_any(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists at all (a log folder of per-batch tables)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored rows, or an empty frame of ``schema`` when nothing was written yet."""
     if table_exists(spark, path):
