@@ -55,7 +55,9 @@ def trailing_rows(df: DataFrame, order_col: str, n: int,
 
     ``aggregates`` maps an output column to a function of the window spec,
     e.g. ``{"avg_denied": lambda w: F.avg("denied").over(w)}``. Rows must be
-    unique in ``order_col`` within a key. The frame starts partial.
+    unique in ``order_col`` within a key. The frame starts partial. ``df``
+    is read twice (row numbers and per-day offsets), so pass a materialised
+    table when it comes from a large scan.
     """
     if block_rows < n:
         raise ValueError("block_rows must be at least the frame length")

@@ -69,12 +69,12 @@ def cyclical_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_60(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk counts with trailing 60-row means of denied, failed and reversed."""
-    return feat.rolling_60(minute_pivot(spark, data_dir))
+    return feat.rolling_60(pivot_table(spark, data_dir))
 
 
 def rolling_30(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 30-row means and deviations of denied, failed and total."""
-    return feat.rolling_30(minute_pivot(spark, data_dir))
+    return feat.rolling_30(pivot_table(spark, data_dir))
 
 
 def rolling_risk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def ensemble_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 ensemble features per minute."""
     ensure_utc(spark)
-    pivot = pivots.minute_pivot(tables.txn_counts(spark, data_dir))
+    pivot = pivot_table(spark, data_dir)
     auth = feat.auth_code_features(tables.auth_code_counts(spark, data_dir))
     return feat.ensemble_features(pivot, auth)
 
