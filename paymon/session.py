@@ -92,14 +92,19 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{storage_root(spark)}/paymon/pyfiles/{uuid.uuid4().hex}"
-    os.makedirs(target.removeprefix("file:"), exist_ok=True)
+    root = storage_root(spark)
+    if root.startswith("/") or root.startswith("file:"):
+        target = f"{root.removeprefix('file:')}/paymon/pyfiles/{uuid.uuid4().hex}"
+    else:
+        # A remote storage root: build the zip on the driver; addPyFile ships it.
+        target = tempfile.mkdtemp(prefix="paymon-pyfiles-")
+    os.makedirs(target, exist_ok=True)
     zip_path = f"{target}/paymon.zip"
-    with zipfile.ZipFile(zip_path.removeprefix("file:"), "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
-                    full = os.path.join(root, name)
+                    full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(key)
