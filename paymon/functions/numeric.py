@@ -74,7 +74,3 @@ def format_one_decimal_exact(z: Column) -> Column:
     """
     return F.format_string("%.1f", round_half_even_exact(z, 1))
 
-
-def decimal_round_half_up(col: Column, digits: int, precision: int) -> Column:
-    """Exact decimal rounding, half away from zero, to ``DECIMAL(precision, digits)``."""
-    return F.round(col, digits).cast(f"decimal({precision},{digits})")

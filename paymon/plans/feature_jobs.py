@@ -140,8 +140,6 @@ def latest_minutes(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame
     return rolling_60(spark, data_dir).orderBy(F.col("minute_ts").desc()).limit(n)
 
 
-FEATURE_COLUMNS = ENSEMBLE_FEATURES
-
 
 # DuckDB statements of the jobs above, over the raw tables, for tests.
 MINUTE_PIVOT_SQL = pivots.MINUTE_PIVOT_SQL

@@ -88,23 +88,25 @@ def ship_package(spark: SparkSession) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    import io
     import os
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = storage_root(spark)
-    if root.startswith("/") or root.startswith("file:"):
-        target = f"{root.removeprefix('file:')}/paymon/pyfiles/{uuid.uuid4().hex}"
-    else:
-        # A remote storage root: build the zip on the driver; addPyFile ships it.
-        target = tempfile.mkdtemp(prefix="paymon-pyfiles-")
-    os.makedirs(target, exist_ok=True)
-    zip_path = f"{target}/paymon.zip"
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    # Written into the shared storage root through the Hadoop file system, so
+    # the same code serves local folders and cluster storage alike.
+    zip_path = f"{storage_root(spark)}/paymon/pyfiles/{uuid.uuid4().hex}/paymon.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(zip_path)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
     sc.addPyFile(zip_path)
     _SHIPPED.add(key)

@@ -4,7 +4,6 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from paymon.operators.requests import validate_minute_requests
 from paymon.operators.rolling import trailing_mean_std
