@@ -198,3 +198,23 @@ STANDARDIZE_FEATURES_SQL = "WITH f AS (" + ENSEMBLE_FEATURES_SQL + "), m AS (SEL
     f"AVG({c}) AS m_{c}, CASE WHEN COALESCE(STDDEV_POP({c}), 0) = 0 THEN 1.0 ELSE STDDEV_POP({c}) END AS s_{c}"
     for c in ENSEMBLE_FEATURES) + " FROM f) SELECT minute_ts, [" + ", ".join(
     f"(f.{c} - m.m_{c}) / m.s_{c}" for c in ENSEMBLE_FEATURES) + "] AS features_std FROM f CROSS JOIN m"
+
+
+def merchant_rolling_60(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-merchant risk counts with trailing 60-row means over each merchant's own minutes.
+
+    The keyed form of the 60-row view: every merchant's series has its own
+    frame, and a merchant with a long series spreads over several blocks.
+    """
+    pivot = pivot_table(spark, data_dir, keys=("merchant_id",))
+    return feat.rolling_60(pivot, keys=("merchant_id",))
+
+
+MERCHANT_ROLLING_60_SQL = f"""
+WITH p AS ({pivots.MERCHANT_MINUTE_PIVOT_SQL})
+SELECT merchant_id, minute_ts, denied, failed, reversed, backend_reversed,
+       AVG(denied::DOUBLE) OVER w AS denied_rolling_avg_60m,
+       AVG(failed::DOUBLE) OVER w AS failed_rolling_avg_60m,
+       AVG(reversed::DOUBLE) OVER w AS reversed_rolling_avg_60m
+FROM p WINDOW w AS (PARTITION BY merchant_id ORDER BY minute_ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+"""

@@ -22,6 +22,7 @@ CASES = [
     (feature_jobs.status_trend_60, feature_jobs.STATUS_TREND_60_SQL),
     (feature_jobs.backend_reversed_trend, feature_jobs.BACKEND_REVERSED_TREND_SQL),
     (feature_jobs.latest_minutes, feature_jobs.LATEST_MINUTES_SQL),
+    (feature_jobs.merchant_rolling_60, feature_jobs.MERCHANT_ROLLING_60_SQL),
     (rule_jobs.rule_scores, rule_jobs.RULE_SCORES_SQL),
     (rule_jobs.status_z_scores, rule_jobs.STATUS_Z_SCORES_SQL),
     (rule_jobs.mandatory_rules, rule_jobs.MANDATORY_RULES_SQL),
