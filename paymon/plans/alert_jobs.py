@@ -83,18 +83,22 @@ def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notification_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per anomaly: sent, or only acknowledged (score below 0.5 or no alert level)."""
     return alerts.notification_gate(rule_table(spark, data_dir))
 
 
 def route_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per alertable minute and channel configured for its severity."""
     return alerts.route_channels(rule_table(spark, data_dir))
 
 
 def render_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text message and e-mail subject of every alertable minute."""
     return alerts.render_messages(rule_table(spark, data_dir))
 
 
 def render_chat_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat-webhook JSON payload of every alertable minute."""
     return alerts.render_chat_payloads(rule_table(spark, data_dir))
 
 

@@ -42,14 +42,17 @@ def hourly_auth_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All checkout rows with today and the baselines, for comparison by hour label."""
     return reports.checkout_comparison(tables.checkout(spark, data_dir))
 
 
 def checkout_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every checkout hour flagged dropout, spike, below normal or normal against its monthly average."""
     return checkout.checkout_anomalies(tables.checkout(spark, data_dir))
 
 
 def checkout_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the flagged checkout hours, with their deviation from the monthly average."""
     return checkout.checkout_anomaly_report(tables.checkout(spark, data_dir))
 
 
@@ -59,27 +62,33 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oldest 3,000 scored minutes with their scores."""
     return reports.score_timeline(rule_table(spark, data_dir))
 
 
 def alerts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous scored minutes per alert level."""
     return reports.alerts_by_level(rule_table(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores in twenty equal buckets on [0, 1); a score of 1 lands in bucket 21."""
     return reports.score_histogram(rule_table(spark, data_dir))
 
 
 def top_critical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 40 highest-scoring critical minutes, with rules and whether each was acknowledged."""
     return reports.top_critical(rule_table(spark, data_dir), tables.ack_requests(spark, data_dir))
 
 
 def query_anomalies(spark: SparkSession, data_dir: str, level: str | None = None, start=None, end=None,
                     only_anomalies: bool = True, limit: int = 100) -> DataFrame:
+    """Scored minutes filtered by level and time, highest score first, limited."""
     return reports.query_anomalies(rule_table(spark, data_dir), level, start, end, only_anomalies, limit)
 
 
 def detection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row health summary: counts, score statistics, time range, notified and pending."""
     return reports.detection_stats(rule_table(spark, data_dir), tables.ack_requests(spark, data_dir))
 
 
@@ -89,10 +98,12 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operator advice for every scored minute from its level and rules."""
     return advice.recommendations(rule_table(spark, data_dir))
 
 
 def validate_minute_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-demand minute requests turned into typed counts or a rejection reason."""
     return requests.validate_minute_requests(tables.eval_requests(spark, data_dir))
 
 
