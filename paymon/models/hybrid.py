@@ -123,3 +123,34 @@ def summary(model: HybridModel, spark) -> DataFrame:
             for s in model.statuses]
     return spark.createDataFrame(rows, "model_version string, num_training_rows long, status string, "
                                        "mean double, std double, n_features int, n_trees int, psi int")
+
+
+META_SCHEMA = ("version string, n long, psi int, statuses array<string>, feature_names array<string>, "
+               "means array<double>, scales array<double>, base_means array<double>, base_stds array<double>, "
+               "z_threshold double, z_weight double, warning_score double, critical_score double")
+
+
+def save_hybrid(model: HybridModel, spark, path: str) -> str:
+    """Store a fitted model as two small tables (parameters, forest nodes) under ``path``."""
+    p = model.params
+    meta = [(model.version, model.n, model.psi, list(model.statuses), list(model.feature_names),
+             [float(v) for v in model.means], [float(v) for v in model.scales],
+             [model.baseline.means.get(s) for s in model.statuses],
+             [model.baseline.stds.get(s) for s in model.statuses],
+             p.z_threshold, p.z_weight, p.warning_score, p.critical_score)]
+    spark.createDataFrame(meta, META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+    spark.createDataFrame(model.forest_nodes, iforest.NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/forest")
+    return path
+
+
+def load_hybrid(spark, path: str) -> HybridModel:
+    """Read back a model stored by :func:`save_hybrid`."""
+    m = spark.read.parquet(f"{path}/meta").first()
+    nodes = spark.read.parquet(f"{path}/forest").toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
+    statuses = tuple(m["statuses"])
+    baseline = rules.Baseline(means=dict(zip(statuses, m["base_means"])),
+                              stds=dict(zip(statuses, m["base_stds"])), n=int(m["n"]))
+    params = rules.RuleParams(m["z_threshold"], m["z_weight"], m["warning_score"], m["critical_score"])
+    return HybridModel(statuses, list(m["feature_names"]), baseline, list(m["means"]), list(m["scales"]),
+                       nodes, int(m["psi"]), params, m["version"], int(m["n"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +15,7 @@ from paymon.operators import reports
 from paymon.operators.features import scaler_params, standardize_moments
 from paymon.plans.feature_jobs import ensemble_feature_table
 from paymon.schemas import ENSEMBLE_RESULTS, MODEL_SCORES, RULE_RESULTS
-from paymon.session import cut_lineage, ensure_utc, run_folder
+from paymon.session import cut_lineage, ensure_utc, run_folder, storage_root
 from paymon.sources import store, tables
 
 HYBRID_RESULTS = T.StructType(RULE_RESULTS.fields + [T.StructField("z_component", T.DoubleType())])
@@ -78,9 +80,11 @@ def _hybrid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the hybrid detector on all history; its baseline per status and model stamp."""
+    """Fit the hybrid detector on all history, store it versioned; its baseline per status."""
     model = hybrid.fit_hybrid(_hybrid_lines(spark, data_dir))
-    return hybrid.summary(model, spark)
+    path = hybrid.save_hybrid(model, spark, f"{storage_root(spark)}/paymon/models/hybrid/{model.version}-"
+                                            f"{uuid.uuid4().hex[:8]}")
+    return hybrid.summary(model, spark).withColumn("stored_at", F.lit(path))
 
 
 def hybrid_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

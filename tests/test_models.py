@@ -74,3 +74,20 @@ def test_autoencoder_loss_falls(spark):
     sc = autoencoder.score_autoencoder(pts, model, ["key"]).toPandas()
     # Planted rows off the learnt plane rank within the top 1%.
     assert set(sc.sort_values("ae_score", ascending=False).head(20)["key"]) >= set(range(5))
+
+
+def test_stored_hybrid_model_scores_the_same(spark, small_dir):
+    import tempfile
+
+    from paymon.models import hybrid
+    from paymon.sources import tables
+
+    lines = hybrid.minute_status_totals(tables.txn_counts(spark, small_dir))
+    model = hybrid.fit_hybrid(lines, n_trees=50)
+    path = hybrid.save_hybrid(model, spark, tempfile.mkdtemp(prefix="hybrid-model-"))
+    again = hybrid.load_hybrid(spark, path)
+    cols = ["id", "anomaly_score", "alert_level", "triggered_rules", "iso_score"]
+    first = hybrid.evaluate(lines, model).select(cols)
+    second = hybrid.evaluate(lines, again).select(cols)
+    assert first.count() == second.count() > 0
+    assert first.exceptAll(second).count() == 0
