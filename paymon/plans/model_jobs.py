@@ -62,9 +62,11 @@ def autoencoder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the four-model ensemble on all feature history; one row of its parameters."""
+    """Fit the four-model ensemble on all feature history, store it versioned; one row of its parameters."""
     model = ensemble_model.fit_ensemble(ensemble_feature_table(spark, data_dir))
-    return ensemble_model.summary(model, spark)
+    path = ensemble_model.save_ensemble(
+        model, spark, f"{storage_root(spark)}/paymon/models/ensemble/{model.version}-{uuid.uuid4().hex[:8]}")
+    return ensemble_model.summary(model, spark).withColumn("stored_at", F.lit(path))
 
 
 def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:

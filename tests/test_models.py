@@ -91,3 +91,21 @@ def test_stored_hybrid_model_scores_the_same(spark, small_dir):
     second = hybrid.evaluate(lines, again).select(cols)
     assert first.count() == second.count() > 0
     assert first.exceptAll(second).count() == 0
+
+
+def test_stored_ensemble_predicts_the_same(spark, small_dir):
+    import tempfile
+
+    from paymon.models import ensemble_model
+    from paymon.plans.feature_jobs import ensemble_feature_table
+
+    feats = ensemble_feature_table(spark, small_dir)
+    model = ensemble_model.fit_ensemble(feats, n_trees=50)
+    path = ensemble_model.save_ensemble(model, spark, tempfile.mkdtemp(prefix="ensemble-model-"))
+    again = ensemble_model.load_ensemble(spark, path)
+    sample = feats.orderBy("minute_ts").limit(300)
+    cols = ["id", "anomaly_score", "alert_level", "model_scores"]
+    first = ensemble_model.predict(sample, model).select(cols)
+    second = ensemble_model.predict(sample, again).select(cols)
+    assert first.count() == second.count() == 300
+    assert first.exceptAll(second).count() == 0
