@@ -66,3 +66,20 @@ def test_parameterised_reads(spark, small_dir, duck_small):
                         report_jobs.NEW_SINCE_MARK_SQL_TEMPLATE.format(mark=mark))
     compare.assert_same(report_jobs.late_rows(spark, small_dir, mark), duck_small,
                         report_jobs.LATE_ROWS_SQL_TEMPLATE.format(run_at=mark))
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "minute_pivot", "merchant_minute_pivot", "auth_code_features", "rolling_60", "ensemble_features",
+    "rule_scores", "merchant_rule_scores", "status_summary", "latest_transactions", "checkout_anomalies",
+    "daily_volume", "detection_stats", "pending_alerts", "acknowledge_anomalies", "status_baseline"}]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_sql_on_odd_tables(spark, job, sql):
+    # The odd tables hold nulls, repeated rows and repeated keys.
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    compare.assert_same(job(spark, folder), compare.duck(folder), sql)
