@@ -40,9 +40,8 @@ def number_rows(df: DataFrame, order_col: str, keys: tuple[str, ...] = (),
         *keys, "_bucket",
         (F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")
                           .rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_offset"))
-    if not keys:
-        # Without keys the offsets table holds one row per day of the span.
-        offsets = F.broadcast(offsets)
+    # The offsets table has one row per (key, day); adaptive execution
+    # broadcasts it when its measured size is small and shuffles it otherwise.
     return (numbered.join(offsets, [*keys, "_bucket"])
             .withColumn(pos_col, F.col("_offset") + F.col("_rn"))
             .drop("_bucket", "_rn", "_offset"))
