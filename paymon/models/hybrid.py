@@ -51,6 +51,8 @@ class HybridModel:
     params: rules.RuleParams
     version: str
     n: int
+    decision_min: float | None = None
+    decision_max: float | None = None
 
 
 def _feature_points(matrix: pivots.StatusMatrix, window: int) -> tuple[DataFrame, list]:
@@ -78,16 +80,24 @@ def fit_hybrid(lines: DataFrame, params: rules.RuleParams = rules.RuleParams(),
     points = cut_lineage(feat.standardize(wide, means, scales, columns=cols, keep=("timestamp",))
                          .select(minute_id(F.col("timestamp")).alias("key"), F.col("features_std").alias("features")))
     nodes, psi_eff = iforest.fit_forest(points, n_trees, psi, seed)
+    # Training range of the forest decision, for rescaling with training bounds.
+    train = iforest.score_points(points, nodes, psi_eff, ["key"]).agg(
+        F.min(-F.col("iforest_score")).alias("lo"), F.max(-F.col("iforest_score")).alias("hi")).first()
     return HybridModel(matrix.statuses, names, baseline, means, scales, nodes, psi_eff, params,
-                       dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ"), baseline.n)
+                       dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ"), baseline.n,
+                       train["lo"], train["hi"])
 
 
 def evaluate(lines: DataFrame, model: HybridModel, window: int = 30, iso_bounds: str = "batch") -> DataFrame:
     """Score the timestamps of ``lines`` with a fitted model.
 
     ``iso_bounds='batch'`` rescales forest decisions with the batch's own
-    minimum and maximum (a one-row batch then always gets 1).
+    minimum and maximum (a one-row batch then always gets 1); ``'train'``
+    uses the training range, clipped to [0, 1], so a minute's component does
+    not depend on which other minutes share its batch (the choice for streams).
     """
+    if iso_bounds not in ("batch", "train"):
+        raise ValueError("iso_bounds is 'batch' or 'train'")
     m = pivots.status_matrix(lines, statuses=model.statuses)
     matrix = pivots.StatusMatrix(cut_lineage(m.wide), m.statuses)
     wide, names = _feature_points(matrix, window)
@@ -98,9 +108,14 @@ def evaluate(lines: DataFrame, model: HybridModel, window: int = 30, iso_bounds:
     scored = cut_lineage(iforest.score_points(points, model.forest_nodes, model.psi, ["key", "timestamp"]))
     # Decision of the forest: higher is more normal; rescaled inside the batch.
     decision = -F.col("iforest_score")
-    lo = scored.select(F.min(decision)).scalar()
-    hi = scored.select(F.max(decision)).scalar()
-    iso = F.lit(1.0) - (decision - lo) / (hi - lo + F.lit(ISO_EPS))
+    if iso_bounds == "train":
+        lo, hi = F.lit(model.decision_min), F.lit(model.decision_max)
+        rescaled = F.lit(1.0) - (decision - lo) / (hi - lo + F.lit(ISO_EPS))
+        iso = F.least(F.greatest(rescaled, F.lit(0.0)), F.lit(1.0))
+    else:
+        lo = scored.select(F.min(decision)).scalar()
+        hi = scored.select(F.max(decision)).scalar()
+        iso = F.lit(1.0) - (decision - lo) / (hi - lo + F.lit(ISO_EPS))
     counts = {s: (matrix.value(s) if matrix.has(s) else F.lit(0.0)) for s in SCORED_STATUSES}
     b = model.baseline
     rule_cols = rules.score_columns({s: F.col(f"c_{s}") for s in SCORED_STATUSES},
@@ -127,7 +142,8 @@ def summary(model: HybridModel, spark) -> DataFrame:
 
 META_SCHEMA = ("version string, n long, psi int, statuses array<string>, feature_names array<string>, "
                "means array<double>, scales array<double>, base_means array<double>, base_stds array<double>, "
-               "z_threshold double, z_weight double, warning_score double, critical_score double")
+               "z_threshold double, z_weight double, warning_score double, critical_score double, "
+               "decision_min double, decision_max double")
 
 
 def save_hybrid(model: HybridModel, spark, path: str) -> str:
@@ -137,7 +153,8 @@ def save_hybrid(model: HybridModel, spark, path: str) -> str:
              [float(v) for v in model.means], [float(v) for v in model.scales],
              [model.baseline.means.get(s) for s in model.statuses],
              [model.baseline.stds.get(s) for s in model.statuses],
-             p.z_threshold, p.z_weight, p.warning_score, p.critical_score)]
+             p.z_threshold, p.z_weight, p.warning_score, p.critical_score,
+             model.decision_min, model.decision_max)]
     spark.createDataFrame(meta, META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
     spark.createDataFrame(model.forest_nodes, iforest.NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{path}/forest")
@@ -153,4 +170,5 @@ def load_hybrid(spark, path: str) -> HybridModel:
                               stds=dict(zip(statuses, m["base_stds"])), n=int(m["n"]))
     params = rules.RuleParams(m["z_threshold"], m["z_weight"], m["warning_score"], m["critical_score"])
     return HybridModel(statuses, list(m["feature_names"]), baseline, list(m["means"]), list(m["scales"]),
-                       nodes, int(m["psi"]), params, m["version"], int(m["n"]))
+                       nodes, int(m["psi"]), params, m["version"], int(m["n"]),
+                       m["decision_min"], m["decision_max"])

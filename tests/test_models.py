@@ -91,6 +91,10 @@ def test_stored_hybrid_model_scores_the_same(spark, small_dir):
     second = hybrid.evaluate(lines, again).select(cols)
     assert first.count() == second.count() > 0
     assert first.exceptAll(second).count() == 0
+    # On the training lines the batch range is the training range, so both rescalings agree.
+    by_train = hybrid.evaluate(lines, again, iso_bounds="train").select("id", "iso_score")
+    by_batch = first.select("id", "iso_score")
+    assert by_train.exceptAll(by_batch).count() == 0
 
 
 def test_stored_ensemble_predicts_the_same(spark, small_dir):
