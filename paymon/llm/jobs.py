@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymon.llm import decontaminate, mixing, quality, toxicity
+from paymon.llm import decontaminate, embeddings, mixing, quality, repeats, toxicity
 from paymon.llm.training import held_out
 
 
@@ -42,3 +42,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = quality.train(docs, _table(spark, data_dir, "labels"))
     return _classified(quality.score_quality(docs, model), 0.3)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95."""
+    return embeddings.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines and sentences that an earlier document already has."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"))
