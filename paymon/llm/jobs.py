@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymon.llm import decontaminate, embeddings, mixing, quality, repeats, toxicity
+from paymon.llm import decontaminate, embeddings, language, mixing, packing, quality, repeats, toxicity
 from paymon.llm.training import held_out
 
 
@@ -52,3 +52,16 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines and sentences that an earlier document already has."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.train(docs, ~held_out("doc_id", 4, 2))
+    return language.identify(docs, model).select(
+        "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed rows of 2,048 token ids."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
