@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,17 @@ def components(edges: DataFrame) -> DataFrame:
         if new == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = new
+
+
+def smallest_members(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Smallest member of the component of each of ``n`` nodes."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, root[i], low)
+        np.minimum.at(new, root[j], low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

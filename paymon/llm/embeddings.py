@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymon.llm.components import components
+from paymon.llm.components import components, smallest_members
 from paymon.session import cut_lineage, ship_package
 
 THRESHOLD = 0.95
@@ -59,20 +59,6 @@ def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float = THRESHOLD) ->
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Smallest member of the component of each of ``n`` nodes."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, root[i], low)
-        np.minimum.at(new, root[j], low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
     """Links between the two tiles of a group: how many per vector, and a spanning forest."""
     table = table.sort_by([("tile", "ascending"), ("vec_id", "ascending")])
@@ -91,7 +77,7 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     else:
         i = j = np.zeros(0, dtype=np.int64)
         links = np.zeros(len(ids))
-    root = _roots(len(ids), i, j)
+    root = smallest_members(len(ids), i, j)
     own = np.flatnonzero(links)
     return pa.table({"vec_id": ids[own], "links": links[own].astype(np.int64), "root": ids[root[own]]})
 

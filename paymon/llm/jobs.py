@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymon.llm import decontaminate, embeddings, language, mixing, packing, quality, repeats, toxicity
+from paymon.llm import decontaminate, embeddings, language, mixing, nearcopies, packing, quality, repeats, toxicity, webpages
 from paymon.llm.training import held_out
 
 
@@ -65,3 +65,13 @@ def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed rows of 2,048 token ids."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return webpages.extract_text(_table(spark, data_dir, "pages"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-copies that each document belongs to."""
+    return nearcopies.near_copy_groups(_table(spark, data_dir, "documents"))
