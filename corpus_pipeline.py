@@ -1,3 +1,59 @@
-"""Placeholder of the corpus pipeline until its stages are complete."""
+"""From raw documents to packed training rows, in five stages.
 
-STAGES: list = []
+Each stage is a function (spark, docs, data_dir) -> DataFrame. Its result is
+written as Parquet under the shared storage root and read again by the next
+one. All stages but the last return the columns of ``documents``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paymon.llm import decontaminate, mixing, nearcopies, packing, toxicity
+from paymon.session import run_folder
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that a classifier, learned from the labelled ones, does not call toxic."""
+    model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return toxicity.drop_toxic(docs, model)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest doc_id of each group of near-copies."""
+    groups = nearcopies.near_copy_groups(docs)
+    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no passage of the benchmark."""
+    return decontaminate.drop_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as often as the mix of the sources takes them."""
+    return mixing.repeat_rows(mixing.mix_sources(docs)).select(*[f"`{c}`" for c in docs.columns])
+
+
+def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Packed rows of token ids."""
+    return packing.pack_documents(docs)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("benchmark leaks", drop_leaks),
+    ("source mix", mix_sources),
+    ("packed tokens", pack_tokens),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over the documents of ``data_dir``."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        folder = run_folder(spark, f"corpus-{name.replace(' ', '-')}")
+        stage(spark, docs, data_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    return docs
