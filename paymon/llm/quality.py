@@ -19,7 +19,7 @@ from paymon.llm.textscan import Scan, slices
 from paymon.llm.training import labelled_sample
 from paymon.session import ship_package
 
-TRAIN_ROWS = 3000
+TRAIN_ROWS = 1000
 PASSAGE_WORDS = 40
 HIDDEN = 16
 GATE = 8

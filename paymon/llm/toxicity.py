@@ -24,7 +24,7 @@ from paymon.llm.textscan import Scan, shingle_sets, slices
 from paymon.llm.training import labelled_sample
 from paymon.session import ship_package
 
-TRAIN_ROWS = 3000
+TRAIN_ROWS = 1000
 LANDMARKS = 40
 DECAY = 0.8
 REGULARISATION = 0.0003
@@ -174,7 +174,7 @@ def _landmarks(words: Words, y: np.ndarray) -> np.ndarray:
     total = np.bincount(seen[0], minlength=len(words.at))
     share = (y.sum() + 1) / (len(y) + 2)
     surprise = (toxic - total * share) / np.sqrt(total * share * (1 - share) + 0.5)
-    letters = np.count_nonzero(words.letters(np.arange(len(words.at)), WORD_LETTERS), axis=1)
+    letters = words.letter_counts()
     surprise[(letters < ORDER + 1) | (letters > LANDMARK_LETTERS)] = 0
     best = np.argsort(-surprise, kind="stable")[:4 * LANDMARKS]
     best = best[surprise[best] > 0.45 * surprise[best[0]]]
