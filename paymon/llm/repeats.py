@@ -1,7 +1,7 @@
 """Removal of repeated passages by hashing their lines and sentences.
 
 Texts are cut into units at line ends and after sentences. Units with the same
-words (case and spacing aside) have the same digest; the first occurrence in
+words (the case of A to Z and spacing aside) have the same digest; the first occurrence in
 the order of (doc_id, place) stays and the others are cut out, with their place
 in the original text and the place of the kept occurrence on record.
 """
