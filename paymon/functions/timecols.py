@@ -7,6 +7,8 @@ expressions stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,25 @@ def utc_weekday(ts: Column) -> Column:
 def minute_id(ts: Column) -> Column:
     """Identity of a scored minute: its start in microseconds since the epoch."""
     return F.unix_micros(ts)
+
+
+def utc(value) -> Column:
+    """A fixed instant from ISO text, a date or a datetime; without an offset it is UTC.
+
+    Neither the session's time zone nor that of the Python process plays a part.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    elif not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((value - epoch) // dt.timedelta(microseconds=1)))
+
+
+def at_most(limit: int, most: int) -> int:
+    """``limit`` itself, or an error if it is larger than a reader may ask for."""
+    if int(limit) > most:
+        raise ValueError(f"limit {limit} is over {most}")
+    return int(limit)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymon.functions.timecols import MINUTE_US, trunc_hour
+from paymon.functions.timecols import MINUTE_US, at_most, trunc_hour, utc
 
 
 # ---------------------------------------------------------------- helpers
@@ -61,14 +61,14 @@ def with_notified(r: DataFrame, acks: DataFrame) -> DataFrame:
 def query_transactions(txn: DataFrame, status: str | None = None, start=None, end=None,
                        limit: int = 500) -> DataFrame:
     """Count lines filtered by exact status and inclusive time range, newest first."""
-    limit = min(int(limit), 5000)
+    limit = at_most(limit, 5000)
     df = txn
     if status is not None:
         df = df.where(F.col("status") == F.lit(status))
     if start is not None:
-        df = df.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+        df = df.where(F.col("timestamp") >= utc(start))
     if end is not None:
-        df = df.where(F.col("timestamp") <= F.lit(end).cast("timestamp"))
+        df = df.where(F.col("timestamp") <= utc(end))
     order = [F.col("timestamp").desc_nulls_first(), F.col("ingested_at").desc(),
              F.col("merchant_id").asc()]
     return ranked(df, order, limit).select(
@@ -138,16 +138,16 @@ def top_critical(r: DataFrame, acks: DataFrame, n: int = 40) -> DataFrame:
 def query_anomalies(r: DataFrame, level: str | None = None, start=None, end=None,
                     only_anomalies: bool = True, limit: int = 100) -> DataFrame:
     """Scored minutes filtered by level (upper-cased) and time, highest score first."""
-    limit = min(int(limit), 2000)
+    limit = at_most(limit, 2000)
     df = r
     if level is not None:
         df = df.where(F.col("alert_level") == F.lit(level.upper()))
     if only_anomalies:
         df = df.where("is_anomaly")
     if start is not None:
-        df = df.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+        df = df.where(F.col("timestamp") >= utc(start))
     if end is not None:
-        df = df.where(F.col("timestamp") <= F.lit(end).cast("timestamp"))
+        df = df.where(F.col("timestamp") <= utc(end))
     order = [F.col("anomaly_score").desc(), F.col("timestamp").desc()]
     return ranked(df, order, limit).select("rank", "id", "timestamp", "anomaly_score",
                                            "alert_level", "triggered_rules")
@@ -305,7 +305,7 @@ def new_since_mark(txn: DataFrame, mark) -> DataFrame:
     """Lines strictly after the mark (all lines with a timestamp when the mark is None)."""
     df = txn.where(F.col("timestamp").isNotNull())
     if mark is not None:
-        df = df.where(F.col("timestamp") > F.lit(mark).cast("timestamp"))
+        df = df.where(F.col("timestamp") > utc(mark))
     return df
 
 
@@ -315,7 +315,7 @@ def late_rows(txn: DataFrame, run_at) -> DataFrame:
     The mark is the latest timestamp among lines that had arrived by
     ``run_at``; such late lines were never scored but still train and report.
     """
-    run = F.lit(run_at).cast("timestamp")
+    run = utc(run_at)
     mark = txn.where(F.col("ingested_at") <= run).select(F.max("timestamp")).scalar()
     late = txn.where((F.col("ingested_at") > run) & F.col("timestamp").isNotNull()
                      & (F.col("timestamp") <= mark))

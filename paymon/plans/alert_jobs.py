@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymon.functions.timecols import utc
 from paymon.operators import alerts
 from paymon.operators.pivots import MINUTE_PIVOT_SQL
 from paymon.operators.rules import rule_scores_sql
@@ -42,9 +43,9 @@ def dispatch(r: DataFrame, acks_path: str, outbox_path: str, log_path: str,
     """
     spark = r.sparkSession
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamp = F.lit(run_time).cast("timestamp")
+    stamp = utc(run_time)
     acks = store.read_acknowledgements(spark, acks_path)
-    pending = cut_lineage(alerts.pending_anomalies(r, acks))
+    pending = cut_lineage(alerts.pending_anomalies(r, acks).dropDuplicates(["id"]))
     tried = cut_lineage(alerts.attempts(pending, routing).withColumn("sent_at", stamp))
     store.append_new(tried.where(F.col("status") == "sent")
                      .select("anomaly_id", "channel", "subject", "body", stamp.alias("created_at")),

@@ -9,8 +9,6 @@ replayed batch never doubles a table; a table has a single writer.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +24,6 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("/") and not os.path.exists(path):
-        return False
     return _fs_exists(spark, path)
 
 
@@ -46,7 +42,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def append_new(df: DataFrame, path: str, keys: list[str], schema: T.StructType | None = None) -> None:
-    """Append the rows of ``df`` whose ``keys`` are not stored yet.
+    """Append one row for each of the ``keys`` of ``df`` that are not stored yet.
 
     The new rows are written as their own files next to the old ones, so the
     append is one write and the stored files are never rewritten.
@@ -54,7 +50,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], schema: T.StructType |
     spark = df.sparkSession
     schema = schema or df.schema
     existing = read_table(spark, path, schema)
-    new = df.join(existing.select(*keys).distinct(), keys, "left_anti")
+    new = df.join(existing.select(*keys).distinct(), keys, "left_anti").dropDuplicates(keys)
     new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     new.write.mode("append").parquet(path)
 
