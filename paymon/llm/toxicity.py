@@ -185,6 +185,19 @@ def _landmarks(words: Words, y: np.ndarray) -> np.ndarray:
     return np.array([list(k) for k in list(packed)[:LANDMARKS]], dtype=np.uint8).reshape(-1, LANDMARK_LETTERS)
 
 
+def _disguised(model: ToxicityModel) -> np.ndarray:
+    """Margin of each landmark with a foreign letter inserted, at the place that lowers it most."""
+    out = np.full(len(model.norms), np.inf)
+    for k, letters in enumerate(model.landmarks):
+        letters = letters[letters > 0]
+        # Code 1 is a letter that no landmark has.
+        spoiled = np.array([np.insert(letters, at, 1) for at in range(1, len(letters))])
+        own = np.sqrt(subsequence_kernel(spoiled, spoiled))
+        near = subsequence_kernel(spoiled, np.repeat(model.landmarks[k:k + 1], len(spoiled), 0)) / (own * model.norms[k])
+        out[k] = (near ** 2).min() * model.weights[k]
+    return out
+
+
 def _separate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Linear machine with squared hinge loss; the last column of x is constant."""
     w = np.zeros(x.shape[1])
@@ -245,6 +258,12 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
         z, h = np.stack([margin, np.ones_like(margin)], 1), np.maximum(p * (1 - p), 1e-6)
         step = np.linalg.solve((z * h[:, None]).T @ z + 1e-2 * np.eye(2), z.T @ (y - p) - 1e-2 * np.array([a, b]))
         a, b = a + float(np.clip(step[0], -2, 2)), b + float(np.clip(step[1], -2, 2))
+    # Some toxic labels have no insult behind them, which moves the even score up to the plain insults. It
+    # belongs halfway between the clean texts and the insults that an inserted letter disguises.
+    clean, disguised = np.quantile(margin[y == 0], 0.999), _disguised(model)
+    disguised = disguised[disguised > clean]
+    if a > 0 and len(disguised):
+        b = max(b, -a * (clean + float(disguised.min())) / 2)
     model.slope, model.offset = a, b
     return model
 
