@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from paymon.models import autoencoder, iforest, knn, lof, ocsvm
+from paymon.models import autoencoder, federated, iforest, knn, lof, ocsvm
 
 
 def _points(spark, x):
@@ -62,6 +62,37 @@ def test_ocsvm_flags_about_nu(spark):
     assert set(sc.sort_values("ocsvm_score", ascending=False).head(20)["key"]) >= set(range(5))
 
 
+def test_ocsvm_ranks_as_the_exact_machine(spark):
+    x = _data(400, 3, 5)
+    nu, n = 0.1, len(x)
+    kernel = np.exp(-((x[:, None] - x[None]) ** 2).sum(-1) / (3 * x.var()))
+    a, top = np.full(n, 1 / n), np.linalg.norm(kernel, 2)
+    for _ in range(1000):  # projected gradient on the dual: 0 <= a <= 1 / (nu n), sum 1
+        a = a - kernel @ a / top
+        low, high = a.min() - 1, a.max()
+        for _ in range(50):
+            mid = (low + high) / 2
+            low, high = (mid, high) if np.clip(a - mid, 0, 1 / (nu * n)).sum() > 1 else (low, mid)
+        a = np.clip(a - low, 0, 1 / (nu * n))
+    exact = pd.Series(-kernel @ a)
+    pts = _points(spark, x)
+    got = ocsvm.score_ocsvm(pts, ocsvm.fit_ocsvm(pts, nu, 42), ["key"]).toPandas().set_index("key").sort_index()
+    assert got["ocsvm_score"].corr(exact, method="pearson") > 0.9
+
+
+def test_shards_follow_the_rows_and_are_all_filled(spark):
+    from pyspark.sql import functions as F
+
+    shards = federated.shard(_points(spark, _data(2000, 2)), 42, shard_rows=150)
+    sizes = [r["count"] for r in shards.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 14 and max(sizes) < 220
+
+
+def test_autoencoder_trains_without_held_out_rows(spark):
+    _, info = autoencoder.fit_autoencoder(_points(spark, np.random.default_rng(0).normal(size=(4, 3))), 42)
+    assert np.isfinite(info["best_holdout"]) and info["best_holdout"] < info["holdout_losses"][0]
+
+
 def test_autoencoder_loss_falls(spark):
     rng = np.random.default_rng(4)
     z = rng.normal(size=(2000, 2))
