@@ -9,7 +9,7 @@ from paymon.operators import advice, alerts, checkout, reports, requests
 from paymon.operators.pivots import MINUTE_PIVOT_SQL
 from paymon.operators.rules import RuleParams, fit_baseline, rule_scores_sql
 from paymon.plans.common import pivot_table, rule_table
-from paymon.session import ensure_utc
+from paymon.session import cut_lineage, ensure_utc
 from paymon.sources import tables
 
 
@@ -111,7 +111,8 @@ def evaluate_minute_requests(spark: SparkSession, data_dir: str,
                              params: RuleParams = RuleParams()) -> DataFrame:
     """Score valid on-demand requests against the baseline of all count lines."""
     baseline = fit_baseline(pivot_table(spark, data_dir))
-    validated = requests.validate_minute_requests(tables.eval_requests(spark, data_dir))
+    # Scoring uses every count many times; without this cut the optimizer puts the parsing into each use.
+    validated = cut_lineage(requests.validate_minute_requests(tables.eval_requests(spark, data_dir)))
     return requests.evaluate_minute_requests(validated, baseline, params)
 
 

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from paymon.operators import pivots, rules
 from paymon.plans.common import pivot_table, rule_table, scored_minutes
+from paymon.schemas import RULE_RESULTS
 from paymon.session import cut_lineage, ensure_utc
-from paymon.sources import tables
+from paymon.sources import store, tables
 
 
 def rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every minute of the whole stream scored by the z-score rules at iso 0.5 (table R)."""
-    return rule_table(spark, data_dir)
+    """Every minute of the whole stream scored by the z-score rules at iso 0.5 (table R).
+
+    Minutes that the stored table ``anomaly_results`` does not have yet are appended to it.
+    """
+    r = cut_lineage(rule_table(spark, data_dir))
+    store.append_new(r, store.result_folder(spark, data_dir, "anomaly_results"), ["id"], RULE_RESULTS)
+    return r
 
 
 def status_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ replayed batch never doubles a table; a table has a single writer.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paymon.schemas import ACKNOWLEDGEMENTS
+from paymon.session import storage_root
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +37,11 @@ def table_exists_any(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def result_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the jobs over ``data_dir`` keep the result table ``name``; the same on every run."""
+    return f"{storage_root(spark)}/paymon/results/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}/{name}"
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored rows, or an empty frame of ``schema`` when nothing was written yet."""
     if table_exists(spark, path):

@@ -17,6 +17,42 @@ def test_append_keeps_one_row_for_each_key(spark):
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
 
 
+def test_scored_minutes_are_stored_once(spark, small_dir):
+    from paymon.plans import rule_jobs
+
+    scored = rule_jobs.rule_scores(spark, small_dir)
+    rule_jobs.rule_scores(spark, small_dir)
+    stored = spark.read.parquet(store.result_folder(spark, small_dir, "anomaly_results"))
+    assert stored.count() == stored.select("id").distinct().count() == scored.count() > 0
+
+
+def test_second_cycle_scores_later_minutes_only(spark):
+    import datetime as dt
+
+    from paymon.plans.model_jobs import hybrid_cycle
+
+    start = dt.datetime(2026, 3, 1)
+    lines = [(start + dt.timedelta(minutes=i), s, n + i % 7) for i in range(90) for s, n in (("approved", 100), ("denied", 5))]
+    schema, path = "timestamp timestamp, status string, count bigint", run_folder(spark, "cycles")
+    first = hybrid_cycle(spark.createDataFrame(lines[:120], schema), path)
+    second = hybrid_cycle(spark.createDataFrame(lines, schema), path)
+    assert (first.count(), second.count()) == (60, 30)
+    assert second.agg(F.min("timestamp")).first()[0] > first.agg(F.max("timestamp")).first()[0]
+    assert spark.read.parquet(path).count() == 90
+    assert hybrid_cycle(spark.createDataFrame(lines, schema), path).count() == 0
+
+
+def test_gaps_without_features_copy_the_rule_result(spark):
+    from paymon.plans.model_jobs import backfill_gaps
+    from paymon.schemas import ENSEMBLE_RESULTS
+
+    rules = spark.range(3).select("id", F.timestamp_seconds(F.col("id") * 60).alias("timestamp"), F.lit(True).alias("is_anomaly"),
+                                  F.lit(0.7).alias("anomaly_score"), F.lit("WARNING").alias("alert_level"))
+    have = spark.createDataFrame([], ENSEMBLE_RESULTS)
+    got = backfill_gaps(rules, have, None, None, limit=2).collect()
+    assert [(r.id, r.anomaly_score, r.model_scores.synced_from) for r in sorted(got)] == [(0, 0.7, "rule_based"), (1, 0.7, "rule_based")]
+
+
 def test_instants_ignore_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
