@@ -15,16 +15,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymon.functions.numeric import ratio_zero_den_as_one
 from paymon.functions.timecols import trunc_minute
 from paymon.schemas import STATUSES
+from paymon.session import cut_lineage
 
 PIVOT_COLUMNS = STATUSES + ("total_count",)
 
-# Largest status vocabulary the matrix accepts; the distinct texts become columns.
+# Largest status vocabulary of a wide matrix, where the distinct texts become columns.
 MAX_MATRIX_STATUSES = 10_000
 
 
@@ -127,26 +128,41 @@ def status_matrix(txn: DataFrame, statuses: tuple[str, ...] | None = None) -> St
     return StatusMatrix(wide, tuple(statuses))
 
 
-def status_matrix_long(matrix: StatusMatrix) -> DataFrame:
-    return matrix.long()
+def _status_lines(txn: DataFrame) -> DataFrame:
+    return txn.where(F.col("timestamp").isNotNull() & F.col("status").isNotNull())
 
 
-def status_shares(matrix: StatusMatrix) -> DataFrame:
+def status_means(txn: DataFrame) -> DataFrame:
+    """The zero-filled matrix as rows (timestamp, status, value), for any number of status texts.
+
+    Every timestamp has a row for every status of the data, so the table of
+    all pairs is the result itself; means are added to its zeros in one
+    aggregation.
+    """
+    means = cut_lineage(_status_lines(txn).groupBy("timestamp", "status").agg(
+        F.avg(F.col("count").cast("double")).alias("value")))
+    pairs = means.select("timestamp").distinct().crossJoin(means.select("status").distinct())
+    return (pairs.withColumn("value", F.lit(0.0)).unionByName(means)
+            .groupBy("timestamp", "status").agg(F.sum("value").alias("value")))
+
+
+def status_shares(means: DataFrame) -> DataFrame:
     """Each status's share of its timestamp's total; a zero total counts as 1."""
-    total = matrix.total()
-    shares = {s: ratio_zero_den_as_one(matrix.value(s), total) for s in matrix.statuses}
-    return matrix.long(shares, name="share")
+    total = F.sum("value").over(Window.partitionBy("timestamp"))
+    return means.select("timestamp", "status", ratio_zero_den_as_one(F.col("value"), total).alias("share"))
 
 
-def approval_rate(matrix: StatusMatrix) -> DataFrame:
+def approval_rate(txn: DataFrame) -> DataFrame:
     """approved / (approved + denied) per timestamp, a zero denominator as 1.
 
-    Empty when the matrix lacks either status.
+    Empty when no line has one of the two statuses.
     """
-    if not (matrix.has("approved") and matrix.has("denied")):
-        return matrix.wide.sparkSession.createDataFrame([], "timestamp timestamp, approval_rate double")
+    pair = ("approved", "denied")
+    known = _status_lines(txn).where(F.col("status").isin(*pair)).select("status").distinct().count()
+    matrix = status_matrix(txn, pair)
     a, d = matrix.value("approved"), matrix.value("denied")
-    return matrix.wide.select("timestamp", ratio_zero_den_as_one(a, a + d).alias("approval_rate"))
+    return matrix.wide.where(F.lit(known == len(pair))).select(
+        "timestamp", ratio_zero_den_as_one(a, a + d).alias("approval_rate"))
 
 
 STATUS_MATRIX_SQL = """

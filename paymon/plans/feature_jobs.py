@@ -38,17 +38,19 @@ def _matrix(spark: SparkSession, data_dir: str) -> pivots.StatusMatrix:
 
 def status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the zero-filled status matrix on exact timestamps."""
-    return _matrix(spark, data_dir).long()
+    ensure_utc(spark)
+    return pivots.status_means(tables.txn_counts(spark, data_dir))
 
 
 def status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status's share of its timestamp's matrix total."""
-    return pivots.status_shares(_matrix(spark, data_dir))
+    return pivots.status_shares(status_matrix(spark, data_dir))
 
 
 def approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """approved / (approved + denied) per matrix timestamp."""
-    return pivots.approval_rate(_matrix(spark, data_dir))
+    ensure_utc(spark)
+    return pivots.approval_rate(tables.txn_counts(spark, data_dir))
 
 
 def outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:

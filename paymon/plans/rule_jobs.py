@@ -47,9 +47,7 @@ def status_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     grows with the distinct mean counts of a status, not with its rows.
     """
     ensure_utc(spark)
-    m = pivots.status_matrix(tables.txn_counts(spark, data_dir))
-    m = pivots.StatusMatrix(cut_lineage(m.wide), m.statuses)
-    return (m.long().groupBy("status")
+    return (pivots.status_means(tables.txn_counts(spark, data_dir)).groupBy("status")
             .agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
                  F.percentile("value", F.lit(0.99)).alias("q99")))
 
