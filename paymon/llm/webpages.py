@@ -1,20 +1,17 @@
-"""Main text of web pages by deducing the template of each host.
-
-Every page is read as elements and text lines, each named by its place in the
-page. Names that occur equally often on each page of a host form an equivalence
-class. Occurrence vectors are compared through a fingerprint summed over the
-pages, so no host is ever gathered in one task. Classes that occur on most pages
-make up the host's template: their elements are its frame, and the lines among
-them repeat on the pages and are not content. What is left between the frame's
-parts are slots; those in menus, headers, footers, notices, adverts, forms and
-comments are dropped, and the article's are joined.
+"""Main text of web pages by learning what repeats on the pages of each host.
+
+Every page is read as text lines, each named by its text and its place among the
+elements. Lines that stand on most pages of a host are its template, wherever
+they stand, and are not content. They are counted in groups over all pages, so no
+host is ever gathered in one task. Of the other lines, those in menus, headers,
+footers, notices, adverts, forms and comments are dropped, and the article's are
+joined.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -120,40 +117,32 @@ def _line(path: str, text: str) -> int:
 
 
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each line outside articles occurs on each page, with the mark of the page."""
+    """The lines of each page, with the mark of the page; the name 0 stands on every page."""
     for batch in batches:
-        rows: list[tuple[str, int, int, int]] = []
+        rows: list[tuple[str, int, int]] = []
         for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
             host, mark = host_of(url), xxhash.xxh32_intdigest(page or "")
-            seen = Counter(_line(path, text) for path, _, article, text in parts(page or "") if not article)
-            rows += [(host, name, mark, n) for name, n in seen.items()]
-            rows.append((host, 0, mark, 1))
+            rows += [(host, name, mark) for name in {0, *(_line(path, text) for path, _, _, text in parts(page or ""))}]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), *(
-            pa.array([r[k] for r in rows], pa.int64()) for k in (1, 2, 3))], names=["host", "name", "mark", "n"])
+            pa.array([r[k] for r in rows], pa.int64()) for k in (1, 2))], names=["host", "name", "mark"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, pages, name): lines in classes that occur on most pages of a host.
+    """(host, name): lines that stand on at least 60 in 100 pages of a host.
 
-    The name 0 stands on every page once; its class holds the lines that do, too.
-    Classes are nested by how many pages they cover, and those that cover fewer
-    than 60 in 100 pages, or hosts of fewer than five pages, give no template.
+    Hosts of fewer than five pages have no template.
     """
-    seen = pages.select("url", "html").mapInArrow(_names, "host string, name long, mark long, n long")
-    names = seen.groupBy("host", "name").agg(
-        F.bit_xor(F.xxhash64("mark", "n")).alias("vector"), F.count("*").alias("pages"))
+    seen = pages.select("url", "html").mapInArrow(_names, "host string, name long, mark long")
+    names = cut_lineage(seen.groupBy("host", "name").agg(F.count("*").alias("pages")).where(f"pages >= {LEAST_PAGES}"))
     whole = names.where("name = 0").select(F.col("host").alias("of"), F.col("pages").alias("all_pages"))
-    common = names.where(f"name <> 0 and pages >= {LEAST_PAGES}").join(whole, F.col("host") == F.col("of")).where(
-        F.col("pages") >= MOST_PAGES * F.col("all_pages"))
-    classes = common.groupBy("host", "vector", "pages").agg(F.collect_set("name").alias("names"))
-    return classes.select("host", "pages", F.explode("names").alias("name"))
+    return names.where("name <> 0").join(whole, F.col("host") == F.col("of")).where(
+        F.col("pages") >= MOST_PAGES * F.col("all_pages")).select("host", "name")
 
 
 def _text(page: str, template: set[int]) -> str:
     blocks = list(parts(page))
     main = [b for b in blocks if b[2]]
-    return "\n".join(text for path, dropped, article, text in main or blocks
-                     if not dropped and (article or _line(path, text) not in template))
+    return "\n".join(text for path, dropped, _, text in main or blocks if not dropped and _line(path, text) not in template)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
