@@ -42,6 +42,15 @@ ROLES = re.compile(
     r"subscribe|sidebar|side-bar|widget|menu|nav|navbar|navigation|breadcrumbs?|header|footer|masthead|comments?|"
     r"disqus|replies|related|share|sharing|social|complementary|contentinfo)(?:$|[\s_-])", re.I)
 
+# Names of parts that hold articles of their own, such as comments and teasers. Names that only tell how
+# a page is laid out ("no-comments", "sidebar-right") are none of these.
+OTHERS = re.compile(
+    r"(?:^|\s)(?:comments?|reply|replies|disqus|related|teasers?|promo\w*|sponsor\w*|advert\w*|ads?|sidebar|widget)"
+    r"(?:[_-](?!(?:open|closed|on|off|enabled|disabled|allowed|none|free|left|right|layout)(?:\s|$))[\w-]*)?(?:\s|$)", re.I)
+
+# Names that tell what a part has or lacks, not what it is.
+STATES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.I)
+
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(>|\Z)", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
@@ -51,9 +60,12 @@ def parts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     """(name of the place, in a dropped part, in an article, text) of every block in page order.
 
     Elements that are never closed end with the element around them, a new
-    paragraph ends the open one, and a page may break off anywhere.
+    paragraph ends the open one, and a page may break off anywhere. What the
+    names around an article or main element say of a part does not hold inside
+    it, unless they name a part for comments, teasers or adverts.
     """
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Tag, place, whether it is dropped for good or by its name, and whether it is in a main (1) or article (2) element.
+    open_: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
     held: list[str] = []
     at = 0
 
@@ -61,7 +73,8 @@ def parts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
         text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
         held.clear()
         if text:
-            yield open_[-1][1], open_[-1][2], open_[-1][3], text
+            _, path, dropped, named, area = open_[-1]
+            yield path, dropped or named, area > 0, text
 
     while at < len(page):
         found = _PART.search(page, at)
@@ -99,9 +112,16 @@ def parts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                     break
         if tag in BLOCK or tag in ASIDE:
             named = " ".join("".join(m) for m in _NAMED.findall(found[3]))
-            _, path, dropped, article = open_[-1]
-            dropped = dropped or tag in ASIDE and not (tag == "header" and article) or bool(ROLES.search(named))
-            open_.append((tag, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", dropped, article or tag in ("article", "main")))
+            _, path, dropped, by_name, area = open_[-1]
+            dropped = dropped or tag in ASIDE and not (tag == "header" and area)
+            if tag not in ("html", "body", "main"):
+                dropped = dropped or bool(OTHERS.search(named))
+            if tag in ("article", "main"):
+                by_name = by_name and area == 2
+                area = 2 if tag == "article" else max(area, 1)
+            elif tag not in ("html", "body"):
+                by_name = by_name or bool(ROLES.search(named) and ROLES.search(STATES.sub("", named)))
+            open_.append((tag, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", dropped, by_name, area))
     yield from block()
 
 
@@ -140,15 +160,15 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def _text(page: str, template: set[int]) -> str:
-    blocks = list(parts(page))
-    main = [b for b in blocks if b[2]]
-    return "\n".join(text for path, dropped, _, text in main or blocks if not dropped and _line(path, text) not in template)
+    kept = [(article, text) for path, dropped, article, text in parts(page) if not dropped and _line(path, text) not in template]
+    within = any(article for article, _ in kept)
+    return "\n".join(text for article, text in kept if article or not within)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
-    Where a page has an article or main element, its text is that element's.
+    Where article or main elements hold text that is kept, the page's text is theirs.
     Null and empty pages have an empty text; pages without a usable url share
     one template. Blocks are joined by line ends, white space inside them is
     one space, and character references are decoded.
