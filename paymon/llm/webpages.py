@@ -137,12 +137,13 @@ def _line(path: str, text: str) -> int:
 
 
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each page, with the mark of the page; the name 0 stands on every page."""
+    """The lines of each page, with a mark that pages of equal lines share; the name 0 stands on every page."""
     for batch in batches:
         rows: list[tuple[str, int, int]] = []
         for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
-            host, mark = host_of(url), xxhash.xxh32_intdigest(page or "")
-            rows += [(host, name, mark) for name in {0, *(_line(path, text) for path, _, _, text in parts(page or ""))}]
+            lines = [_line(path, text) for path, _, _, text in parts(page or "")]
+            host, mark = host_of(url), _line("", repr(lines))
+            rows += [(host, name, mark) for name in {0, *lines}]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), *(
             pa.array([r[k] for r in rows], pa.int64()) for k in (1, 2))], names=["host", "name", "mark"])
 
@@ -150,10 +151,10 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def templates(pages: DataFrame) -> DataFrame:
     """(host, name): lines that stand on at least 60 in 100 pages of a host.
 
-    Hosts of fewer than five pages have no template.
+    Copies of a page count once. Hosts of fewer than five different pages have no template.
     """
     seen = pages.select("url", "html").mapInArrow(_names, "host string, name long, mark long")
-    names = cut_lineage(seen.groupBy("host", "name").agg(F.count("*").alias("pages")).where(f"pages >= {LEAST_PAGES}"))
+    names = cut_lineage(seen.groupBy("host", "name").agg(F.countDistinct("mark").alias("pages")).where(f"pages >= {LEAST_PAGES}"))
     whole = names.where("name = 0").select(F.col("host").alias("of"), F.col("pages").alias("all_pages"))
     return names.where("name <> 0").join(whole, F.col("host") == F.col("of")).where(
         F.col("pages") >= MOST_PAGES * F.col("all_pages")).select("host", "name")
