@@ -197,12 +197,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return pages.select("page_id", "url", "html").mapInArrow(extract, schema)
 
     # With very many hosts the templates travel to the pages by a join.
+    def with_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts = pa.array([host_of(u) for u in batch.column("url").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, hosts], names=["page_id", "url", "html", "of"])
+
     def extract_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, urls, texts, names = (batch.column(c).to_pylist() for c in ("page_id", "url", "html", "names"))
             yield result(ids, urls, [_text(t or "", set(n or ())) for t, n in zip(texts, names)])
 
     per_host = found.groupBy("host").agg(F.collect_set("name").alias("names"))
-    host = F.coalesce(F.lower(F.expr("try_parse_url(url, 'HOST')")), F.lit(""))
-    return pages.select("page_id", "url", "html", host.alias("of")).join(per_host, F.col("of") == F.col("host"), "left").select(
+    placed = pages.select("page_id", "url", "html").mapInArrow(with_host, "page_id long, url string, html string, of string")
+    return placed.join(per_host, F.col("of") == F.col("host"), "left").select(
         "page_id", "url", "html", "names").mapInArrow(extract_joined, schema)
