@@ -18,30 +18,48 @@ from pyspark.sql import functions as F
 from paymon.llm.textscan import Scan, mix, slices
 from paymon.session import ship_package
 
+# Shorter units stay: those with fewer characters, unless they have that many words.
+MIN_CHARS = 12
 MIN_WORDS = 5
 
 UNITS = "digest long, doc_id long, start int, end int"
 
 
-def text_units(scan: Scan, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
-    """Row, digest, and first and last character of every unit of at least ``min_words`` words."""
+def _sentence_ends(data: np.ndarray) -> np.ndarray:
+    """Places after the full-width marks that end sentences without a space."""
+    ends = [np.zeros(0, dtype=np.int64)]
+    for mark in "。！？":
+        a, b, c = mark.encode()
+        at = np.flatnonzero(data[:-2] == a)
+        ends.append(at[(data[at + 1] == b) & (data[at + 2] == c)] + 3)
+    return np.sort(np.concatenate(ends))
+
+
+def text_units(scan: Scan) -> tuple[np.ndarray, ...]:
+    """Row, digest, and first and last character of every unit that is long enough."""
     if not len(scan.start):
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(4))
     data = np.append(scan.data, np.uint8(0))
     lines = np.concatenate([[0], np.cumsum(scan.data == 10)])
-    new = np.ones(len(scan.start), dtype=bool)
-    new[1:] = (np.isin(data[scan.end[:-1] - 1], np.frombuffer(b".!?", np.uint8))
-               | (lines[scan.start[1:]] != lines[scan.start[:-1]]) | (scan.row[1:] != scan.row[:-1]))
+    stops = _sentence_ends(scan.data)
+    inside = stops[~np.isin(stops, scan.end)]
+    start, end = np.sort(np.concatenate([scan.start, inside])), np.sort(np.concatenate([scan.end, inside]))
+    rows = np.searchsorted(scan.offsets, start, side="right") - 1
+    new = np.ones(len(start), dtype=bool)
+    new[1:] = (np.isin(data[end[:-1] - 1], np.frombuffer(b".!?", np.uint8)) | np.isin(end[:-1], stops)
+               | (lines[start[1:]] != lines[start[:-1]]) | (rows[1:] != rows[:-1]))
     first = np.flatnonzero(new)
     size = np.diff(np.append(first, len(new)))
     place = np.arange(len(new)) - np.repeat(first, size)
-    digest = mix(np.add.reduceat(mix(scan.word_hash() + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
-    keep = size >= min_words
-    first, size = first[keep], size[keep]
+    digest = mix(np.add.reduceat(mix(scan.span_hash(start, end) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
     chars = np.concatenate([[0], np.cumsum((scan.data & 0xC0) != 0x80)])
-    row = scan.row[first]
+    # Spacing does not count, so that equal units are equally long: one space stands between two words.
+    length = np.add.reduceat(chars[end] - chars[start], first) + size - 1
+    keep = (length >= MIN_CHARS) | (size >= MIN_WORDS)
+    first, size = first[keep], size[keep]
+    row = rows[first]
     base = chars[scan.offsets[row]]
-    return row, digest[keep].view(np.int64), chars[scan.start[first]] - base, chars[scan.end[first + size - 1]] - base
+    return row, digest[keep].view(np.int64), chars[start[first]] - base, chars[end[first + size - 1]] - base
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +104,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, the text without repeated units, their number, and where they stood.
 
-    Units of fewer than five words always stay, and so do texts without
-    repeats, unchanged. Null texts stay null. Rows that repeat a doc_id lose
+    Units of fewer than twelve characters and five words always stay, and so do
+    texts without repeats, unchanged. Null texts stay null. Rows that repeat a doc_id lose
     the same units.
     """
     removed = repeated_units(docs).groupBy("doc_id").agg(
