@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymon.llm import decontaminate, embeddings, language, mixing, nearcopies, packing, quality, repeats, toxicity, webpages
+from paymon.llm import (decontaminate, embeddings, language, mixing, nearcopies, packing, quality, repeats, search, sharding,
+                        toxicity, webpages)
 from paymon.llm.training import held_out
 
 
@@ -75,3 +76,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies that each document belongs to."""
     return nearcopies.near_copy_groups(_table(spark, data_dir, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order over 16 shards that differ by one row at most."""
+    sharded = sharding.shuffle_into_shards(_table(spark, data_dir, "documents"))
+    text = F.coalesce("text", F.lit(""))
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = search.build_index(_table(spark, data_dir, "documents"))
+    return search.top_documents(index, _table(spark, data_dir, "benchmark"), 50)

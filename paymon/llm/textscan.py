@@ -21,6 +21,10 @@ _BASE_INV = pow(_BASE, -1, 1 << 64)
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 9, 10, 11, 12, 13]] = False
 
+# Bytes of search terms: ASCII letters and digits and every byte of a character outside ASCII.
+IS_TERM = np.ones(256, dtype=bool)
+IS_TERM[[b for b in range(128) if not chr(b).isalnum()]] = False
+
 # One random 64-bit value per byte; the second table gives A-Z the values of a-z.
 _EXACT = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LOWER = _EXACT.copy()
@@ -49,9 +53,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Scan:
-    """The words of a few texts: spans in ``data``, owning row, and 64-bit hashes."""
+    """The words of a few texts: spans in ``data``, owning row, and 64-bit hashes.
+
+    ``inside`` tells for each byte whether it belongs to a word.
+    """
 
-    def __init__(self, texts: pa.Array, lower: bool = True):
+    def __init__(self, texts: pa.Array, lower: bool = True, inside: np.ndarray = _IS_WORD):
         texts = texts.cast(pa.large_string()).fill_null("")
         _, offsets, data = texts.buffers()
         offs = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -59,7 +66,7 @@ class Scan:
         self.offsets = offs - first
         self.data = (np.frombuffer(data, dtype=np.uint8)[first:last] if data is not None and last > first
                      else np.zeros(0, dtype=np.uint8))
-        word = _IS_WORD[self.data]
+        word = inside[self.data]
         edge = self.offsets[1:][np.diff(self.offsets) > 0]
         before = np.zeros(len(word), dtype=bool)
         before[1:] = word[:-1]
