@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from paymon.session import run_folder, ship_package
 
 BUCKET_BYTES = 32 << 20
+BROADCAST_BUCKETS = 1_000_000
 
 
 def _copy_numbers(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -75,6 +76,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 0, bucket
     starts = written.groupBy("bucket").count().select(
         "bucket", F.sum("count").over(Window.partitionBy()).alias("rows"),
         (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("start"))
+    # A million starts fit on every executor and spare the texts a second shuffle.
+    if buckets <= BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)
     own = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
     return (
         written.join(starts, "bucket")
