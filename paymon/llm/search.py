@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from paymon.llm.textscan import IS_TERM, Scan, slices
 from paymon.session import run_folder, ship_package
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Items are sought in blocks of at most this many cells (items x terms), one pass over the index each.
 BLOCK_CELLS = 4_000_000
 STRATUM_ROWS = 1024
+SEGMENT_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 
 # Posting run i holds the documents doc[stop[i - 1]:stop[i]] (places in ids) with tf[i] times term[i].
@@ -77,18 +77,23 @@ def build_index(docs: DataFrame) -> Index:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    length = F.regexp_count("text", F.lit(TERM))
-    n_docs, n_terms = docs.where(length > 0).agg(F.count("*"), F.coalesce(F.sum(length), F.lit(0))).first()
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            for part in slices(batch, "text"):
+                own = Scan(part.column("text"), inside=IS_TERM).row
+                yield pa.RecordBatch.from_pydict({"docs": [len(np.unique(own))], "terms": [len(own)]})
+
+    n_docs, n_terms = docs.select("text").mapInArrow(measure, "docs long, terms long").agg(
+        F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (segment for whole in batches for segment in slices(whole, "text", SEGMENT_BYTES)):
             parts, at = [], 0
             for part in slices(batch, "text"):
                 row, term, tf = _count_terms(part.column("text"))
                 parts.append((row + at, term, tf))
                 at += part.num_rows
-            if not parts:
-                continue
             row, term, tf = (np.concatenate(c) for c in zip(*parts))
             if not len(row):
                 continue
