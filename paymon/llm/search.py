@@ -30,7 +30,9 @@ from paymon.session import run_folder, ship_package
 # Items are sought in blocks of at most this many cells (items x terms), one pass over the index each.
 BLOCK_CELLS = 4_000_000
 STRATUM_ROWS = 1024
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
+# A Parquet reader holds up to a whole row group of long lists in memory.
+ROW_GROUP_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 
 # Posting run i holds the documents doc[stop[i - 1]:stop[i]] (places in ids) with tf[i] times term[i].
@@ -68,6 +70,37 @@ def _last(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changed), len(columns[0]) - 1) + 1
 
 
+def _strata(docs: pa.RecordBatch, n_docs: int, n_terms: int) -> pa.RecordBatch | None:
+    """The strata of some documents, one row for each normaliser; None if no document has a term."""
+    parts, at = [], 0
+    for part in slices(docs, "text"):
+        row, term, tf = _count_terms(part.column("text"))
+        parts.append((row + at, term, tf))
+        at += part.num_rows
+    row, term, tf = (np.concatenate(c) for c in zip(*parts))
+    if not len(row):
+        return None
+    n = np.bincount(row, tf, docs.num_rows).astype(np.int64)
+    m = 50 + 50 * n * n_docs // n_terms
+    members = np.flatnonzero(n > 0)
+    members = members[np.argsort(m[members], kind="stable")]
+    ends = _last(m[members])
+    place = np.zeros(docs.num_rows, dtype=np.int64)
+    place[members] = np.arange(len(members)) - np.repeat(np.append(0, ends[:-1]), np.diff(ends, prepend=0))
+    order = np.lexsort((tf, term, m[row]))
+    row, term, tf = row[order], term[order], tf[order]
+    own = m[row]
+    stop = _last(own, term, tf)
+    runs = _last(own[stop - 1])
+    postings = stop[runs - 1]
+    before = np.repeat(np.append(0, postings[:-1]), np.diff(runs, prepend=0))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(m[members][ends - 1]), _lists(docs.column("doc_id").take(pa.array(members)), ends, pa.int64()),
+         _lists(term[stop - 1], runs, pa.int64()), _lists(tf[stop - 1], runs, pa.int64()),
+         _lists(stop - before, runs, pa.int32()), _lists(place[row], postings, pa.int32())],
+        names=["m", "ids", "term", "tf", "stop", "doc"])
+
+
 def build_index(docs: DataFrame) -> Index:
     """Index every document of ``docs`` by the terms of its whole text.
 
@@ -88,37 +121,15 @@ def build_index(docs: DataFrame) -> Index:
         F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (segment for whole in batches for segment in slices(whole, "text", SEGMENT_BYTES)):
-            parts, at = [], 0
-            for part in slices(batch, "text"):
-                row, term, tf = _count_terms(part.column("text"))
-                parts.append((row + at, term, tf))
-                at += part.num_rows
-            row, term, tf = (np.concatenate(c) for c in zip(*parts))
-            if not len(row):
-                continue
-            n = np.bincount(row, tf, batch.num_rows).astype(np.int64)
-            m = 50 + 50 * n * n_docs // max(n_terms, 1)
-            members = np.flatnonzero(n > 0)
-            members = members[np.argsort(m[members], kind="stable")]
-            ends = _last(m[members])
-            place = np.zeros(batch.num_rows, dtype=np.int64)
-            place[members] = np.arange(len(members)) - np.repeat(np.append(0, ends[:-1]), np.diff(ends, prepend=0))
-            order = np.lexsort((tf, term, m[row]))
-            row, term, tf = row[order], term[order], tf[order]
-            own = m[row]
-            stop = _last(own, term, tf)
-            runs = _last(own[stop - 1])
-            postings = stop[runs - 1]
-            before = np.repeat(np.append(0, postings[:-1]), np.diff(runs, prepend=0))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(m[members][ends - 1]), _lists(batch.column("doc_id").take(pa.array(members)), ends, pa.int64()),
-                 _lists(term[stop - 1], runs, pa.int64()), _lists(tf[stop - 1], runs, pa.int64()),
-                 _lists(stop - before, runs, pa.int32()), _lists(place[row], postings, pa.int32())],
-                names=["m", "ids", "term", "tf", "stop", "doc"])
+        for batch in batches:
+            for part in slices(batch, "text", SEGMENT_BYTES):
+                strata = _strata(part, n_docs, n_terms)
+                if strata:
+                    yield strata
 
     folder = run_folder(spark, "search-index")
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, STRATA).write.parquet(folder)
+    strata = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, STRATA)
+    strata.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return Index(spark.read.schema(STRATA).parquet(folder), n_docs, n_terms)
 
 
