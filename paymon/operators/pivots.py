@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymon.functions.numeric import ratio_zero_den_as_one
-from paymon.functions.timecols import trunc_minute
+from paymon.functions.timecols import MINUTE_US, trunc_minute
 from paymon.schemas import STATUSES
 from paymon.session import cut_lineage
 
@@ -45,6 +45,26 @@ def minute_pivot(txn: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
             .agg(*sums, total))
 
 
+def start_of_last_minutes(txn: DataFrame, n: int, until_us: int | None = None) -> int:
+    """Start (microseconds since the epoch) of the ``n``-th last minute with lines, up to a given minute.
+
+    Reads a span before the end that grows until it holds enough minutes, so
+    the filter on the timestamp lets the scan skip the older files.
+    """
+    us = F.unix_micros("timestamp")
+    if until_us is None:
+        until_us = txn.agg(F.max(us)).first()[0] or 0
+    span = 2 * n * MINUTE_US
+    while True:
+        recent = txn.where((F.col("timestamp") >= F.timestamp_micros(F.lit(until_us - span)))
+                           & (F.col("timestamp") < F.timestamp_micros(F.lit(until_us + MINUTE_US))))
+        minutes = recent.select((us - F.pmod(us, F.lit(MINUTE_US))).alias("m")).distinct()
+        found, start = minutes.orderBy(F.desc("m")).limit(n).agg(F.count("m"), F.min("m")).first()
+        if found == n or span > until_us:
+            return start if found else until_us
+        span *= 16
+
+
 # DuckDB statement of the minute pivot over the raw table, for tests.
 MINUTE_PIVOT_SQL = """
 SELECT time_bucket(INTERVAL 1 MINUTE, "timestamp") AS minute_ts,

@@ -138,8 +138,12 @@ def backend_reversed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_minutes(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
-    """The newest ``n`` minutes of the 60-row rolling view (windowed over all minutes first)."""
-    return rolling_60(spark, data_dir).orderBy(F.col("minute_ts").desc()).limit(n)
+    """The newest ``n`` minutes of the 60-row rolling view, from the minutes that their windows span."""
+    ensure_utc(spark)
+    txn = tables.txn_counts(spark, data_dir)
+    start = pivots.start_of_last_minutes(txn, n + 59)
+    recent = cut_lineage(pivots.minute_pivot(txn.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start)))))
+    return feat.rolling_60(recent).orderBy(F.col("minute_ts").desc()).limit(n)
 
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymon.operators import pivots, rules
+from paymon.operators import pivots, restatement, rules
 from paymon.plans.common import pivot_table, rule_table, scored_minutes
 from paymon.schemas import RULE_RESULTS
 from paymon.session import cut_lineage, ensure_utc
@@ -60,6 +60,21 @@ def merchant_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          "is_anomaly", "triggered_rules")
 
 
+def restated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes that the daily runs never scored, or that late lines have given another alert level.
+
+    Results of days that the stored table ``daily_results`` does not have yet are appended to it.
+    """
+    ensure_utc(spark)
+    txn = tables.txn_counts(spark, data_dir)
+    deltas = cut_lineage(restatement.arrivals(txn))
+    folder = store.result_folder(spark, data_dir, "daily_results")
+    store.append_new(restatement.daily_results(deltas), folder, ["id"])
+    pivot = cut_lineage(deltas.groupBy("minute_ts").agg(
+        *[F.sum(c).cast("long").alias(c) for c in pivots.PIVOT_COLUMNS]))
+    return restatement.restated_alerts(spark.read.parquet(folder), rules.rule_scores(pivot), txn)
+
+
 # DuckDB statements of the jobs above, over the raw tables, for tests.
 RULE_SCORES_SQL = rules.rule_scores_sql(pivots.MINUTE_PIVOT_SQL)
 
