@@ -57,8 +57,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeat: int)
                              - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
                     / (F.sum("weight").over(everything)
                        - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
+        .withColumn("place", F.row_number().over(by_cap))
+        # The first source that its rate does not fill ends the full ones, also among those that fill alike.
         .withColumn("final_rate", F.min_by(
-            "rate", F.when(F.col("full_at") >= F.col("rate"), F.col("full_at"))).over(everything))
+            "rate", F.when(F.col("full_at") >= F.col("rate"), F.col("place"))).over(everything))
     )
     return shares.select("source", "source_size", F.least(
         "cap", F.col("weight") * F.coalesce("final_rate", F.lit(float("inf")))).alias("target"))
@@ -107,13 +109,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
     plan = mix_plan(docs, weights, max_repeat).withColumnRenamed("source", "of_source")
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    rows = docs.select(*[F.col(f"`{c}`") for c in kept])
-    return rows.join(plan, rows["source"].eqNullSafe(F.col("of_source"))).select(
-        *[rows[f"`{c}`"] for c in kept], word_count("text").alias("size"), "source_size", "target",
-        (F.col("repeats") + (_hash("doc_id") < F.col("threshold")).cast("long")).alias("copies"))
+    return docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.of_source"))).select(
+        *[F.col(f"d.`{c}`") for c in kept], word_count("d.text").alias("size"), "p.source_size", "p.target",
+        (F.col("p.repeats") + (_hash("d.doc_id") < F.col("p.threshold")).cast("long")).alias("copies"))
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """Each row as many times as ``copies`` says; rows with none go."""
     times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mixed.where("copies > 0").withColumn("copy", times).drop("copy")
+    return mixed.where("copies > 0").select(times.alias("copy"), F.struct("*").alias("row")).select("row.*")

@@ -2,13 +2,15 @@
 
 Words are compared by the gap-weighted subsequence kernel: shared subsequences
 of three letters count, each gap between them costs a factor. So an insult is
-still recognised with letters inserted or spelled out ("i d i o t"). Landmark
-words give a Nyström approximation of the kernel, a sentence is the sum of its
-words, and a linear machine separates the sentences. A document is as toxic as
-its worst sentence.
-
-Labels belong to documents. Training therefore alternates between choosing the
-sentences that stand out in toxic documents and fitting the machine.
+still recognised with letters inserted or spelled out ("i d i o t"). Landmarks
+are the beginnings of words that toxic texts hold more often than chance
+explains, so one landmark stands for a whole family of words with different
+endings. They give a Nyström approximation of the kernel, a sentence or a text
+is the sum of its words, and a linear machine separates the toxic ones.
+
+Labels belong to documents. Training therefore uses whole texts and single
+sentences, and alternates between choosing the sentences that stand out in toxic
+documents and fitting the machine.
 """
 
 from __future__ import annotations
@@ -25,11 +27,20 @@ from paymon.llm.training import labelled_sample
 from paymon.session import ship_package
 
 TRAIN_ROWS = 1000
-LANDMARKS = 40
+# A landmark is this many standard deviations more frequent in toxic texts than chance explains.
+SURPRISE = 4.0
+# A text that has it in one word of a hundred counts fully, one with fewer in part.
+FULL_SHARE = 0.01
+# How many words of a million clean ones may resemble a landmark without beginning with it.
+LOOSE_PER_MILLION = 5
 DECAY = 0.8
 REGULARISATION = 0.0003
 ORDER = 3
-LANDMARK_LETTERS = 16
+SHORTEST, LONGEST = 4, 12
+# A landmark in fewer clean texts than this is an insult wherever it stands.
+CLEAN_SHARE = 0.003
+# Words added to a text's length where hits are counted by their share, so that one hit in a short text weighs little.
+FEW_WORDS = 50
 # Longer words are read in overlapping stretches.
 WORD_LETTERS, WORD_STEP = 48, 32
 
@@ -89,20 +100,18 @@ class Words:
         codes = _LETTER[self.scan.data[np.minimum(at, len(self.scan.data) - 1)]]
         return np.where(at < end[:, None], codes, 0).astype(np.uint8)
 
-    def letter_sets(self) -> np.ndarray:
+    def letter_sets(self, width: int) -> np.ndarray:
+        """Which of a to z occur in the first ``width`` bytes of each distinct word."""
         if not len(self.start):
             return np.zeros(0, dtype=np.uint32)
         order = np.argsort(self.at)  # by place, so that each byte is read once
-        edges = np.stack([self.start[self.at[order]], self.end[self.at[order]]], axis=1).ravel()
+        start = self.start[self.at[order]]
+        edges = np.stack([start, np.minimum(self.end[self.at[order]], start + width)], axis=1).ravel()
         bits = np.append(_BIT[self.scan.data], np.uint32(0))
         out = np.zeros(len(order), dtype=np.uint32)
         out[order] = np.bitwise_or.reduceat(bits, edges)[::2]
         return out
 
-    def letter_counts(self) -> np.ndarray:
-        upto = np.concatenate([[0], np.cumsum(_LETTER[self.scan.data] > 0)])
-        return upto[self.end[self.at]] - upto[self.start[self.at]]
-
     def sentences(self) -> np.ndarray:
         """Sentence number of each word; sentences end at . ! ? and line ends."""
         data = np.append(self.scan.data, np.uint8(10))
@@ -112,90 +121,132 @@ class Words:
         return np.cumsum(new) - 1
 
 
+def _first_letters(codes: np.ndarray, n: int) -> np.ndarray:
+    """Codes up to the ``n``-th letter; the rest become gaps."""
+    return np.where(np.cumsum(codes > 0, axis=1) <= n, codes, 0)
+
+
+def _nearness(codes: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Normalised kernel of word beginnings and landmarks, row by row."""
+    own, other = subsequence_kernel(codes, codes), subsequence_kernel(landmarks, landmarks)
+    return subsequence_kernel(codes, landmarks) / np.sqrt(np.maximum(own * other, 1e-9))
+
+
 @dataclass
 class ToxicityModel:
-    """Landmark words, their weights, and the calibration of a document's margin."""
+    """Landmarks (letter codes), the nearness each asks for, their weights, and the calibration of the margin.
+
+    Hits of an ``alone`` landmark add up; those of others count by their number in a hundred words.
+    """
 
     landmarks: np.ndarray
+    least: np.ndarray
     weights: np.ndarray
+    alone: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
 
-    def __post_init__(self) -> None:
-        self.norms = np.sqrt(np.maximum(subsequence_kernel(self.landmarks, self.landmarks), 1e-9))
-        bits = _BIT[self.landmarks]
-        self.sets = np.bitwise_or.reduce(bits, axis=1)
-
     def similar(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of distinct word and landmark with their normalised kernel value.
+        """Pairs of distinct word and landmark that are near enough, with their nearness.
 
-        A landmark is compared with the words of at most twice its length that
-        lack none of its letters, or one where it has over five different ones;
-        the kernel of the others is close to zero and counts as zero.
+        A word is read as far as the landmark is long, and one letter further
+        for an inserted one. Inserted letters leave those of the landmark in
+        place, so a beginning that lacks one of them (two, if the landmark has
+        over five different ones) is another word.
         """
-        have, letters = words.letter_sets(), words.letter_counts()
-        pairs = [np.flatnonzero((np.bitwise_count(s & ~have) <= (np.bitwise_count(s) > 5)) & (letters <= 2 * n))
-                 for s, n in zip(self.sets, np.count_nonzero(self.landmarks, axis=1))]
-        word = np.concatenate([*pairs, np.zeros(0, dtype=np.int64)]).astype(np.int64)
-        mark = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
-        length = (words.end - words.start)[words.at][word]
-        order = np.argsort(length, kind="stable")
-        word, mark, length = word[order], mark[order], length[order]
-        value = np.zeros(len(word), dtype=np.float32)
-        for a in range(0, len(word), 4096):
-            part = slice(a, a + 4096)
-            codes = words.letters(word[part], int(length[part].max()))
-            own = np.sqrt(np.maximum(subsequence_kernel(codes, codes), 1e-9))
-            value[part] = subsequence_kernel(codes, self.landmarks[mark[part]]) / (own * self.norms[mark[part]])
-        return word, mark, value ** 2
+        found = []
+        sets = np.bitwise_or.reduce(_BIT[self.landmarks], axis=1)
+        sizes = np.count_nonzero(self.landmarks, axis=1)
+        for n in np.unique(sizes).tolist():
+            have = words.letter_sets(2 * n + 2)
+            for mark in np.flatnonzero(sizes == n).tolist():
+                lacking = np.bitwise_count(sets[mark] & ~have)
+                near = np.flatnonzero(lacking <= (np.bitwise_count(sets[mark]) > 5))
+                for a in range(0, len(near), 4096):
+                    word = near[a:a + 4096]
+                    codes = words.letters(word, 2 * n + 2)
+                    landmark = np.repeat(self.landmarks[mark:mark + 1], len(word), 0)
+                    value = np.maximum(*[_nearness(_first_letters(codes, k), landmark) for k in (n, n + 1)])
+                    ok = value >= self.least[mark]
+                    found.append((word[ok], np.full(ok.sum(), mark), value[ok]))
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        return tuple(np.concatenate(c) for c in zip(*found))
 
     def margins(self, scan: Scan) -> np.ndarray:
-        """Highest sentence margin of each row; rows without words have 0."""
-        out = np.zeros(len(scan.offsets) - 1)
+        """Sum of the weights of each row's words; rows without words have 0."""
         words = Words(scan)
-        if len(words.start):
-            word, mark, value = self.similar(words)
-            each = np.bincount(word, value * self.weights[mark], minlength=len(words.at))
-            sentence = words.sentences()
-            margin = np.bincount(sentence, each[words.of])
-            row = words.row[np.flatnonzero(np.diff(sentence, prepend=-1))]
-            first = np.flatnonzero(np.diff(row, prepend=-1))
-            out[row[first]] = np.maximum.reduceat(margin, first)
-        return out
+        word, mark, value = self.similar(words)
+        length = np.bincount(words.row, minlength=len(scan.offsets) - 1)
+        total = np.zeros(len(length))
+        for kind, scale in ((self.alone, 1), (~self.alone, 100 / (length + FEW_WORDS))):
+            own = kind[mark]
+            each = np.bincount(word[own], value[own] * self.weights[mark[own]], minlength=len(words.at))
+            total += scale * np.bincount(words.row, each[words.of], minlength=len(length))
+        return total
 
     def scores(self, scan: Scan) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(scan) + self.offset, -30, 30)))
 
 
 def _landmarks(words: Words, y: np.ndarray) -> np.ndarray:
-    """Letter codes of the words that occur more in toxic texts than chance explains."""
-    seen = np.unique(np.stack([words.of, words.row]), axis=1)
-    toxic = np.bincount(seen[0], y[seen[1]], minlength=len(words.at))
-    total = np.bincount(seen[0], minlength=len(words.at))
+    """Letter codes of the word beginnings that stand in more toxic texts than chance explains.
+
+    Texts count by the share of their words with that beginning. Of beginnings
+    that continue each other, only the most surprising one is taken, the longest
+    of equal ones.
+    """
+    codes = words.letters(np.arange(len(words.at)), WORD_LETTERS)
+    place = np.cumsum(codes > 0, axis=1)
+    row, at = np.nonzero((codes > 0) & (place <= LONGEST))
+    letters = np.zeros((len(codes), LONGEST), dtype=np.uint8)
+    letters[row, place[row, at] - 1] = codes[row, at]
+    length = np.bincount(words.row, minlength=len(y))
     share = (y.sum() + 1) / (len(y) + 2)
-    surprise = (toxic - total * share) / np.sqrt(total * share * (1 - share) + 0.5)
-    letters = words.letter_counts()
-    surprise[(letters < ORDER + 1) | (letters > LANDMARK_LETTERS)] = 0
-    best = np.argsort(-surprise, kind="stable")[:4 * LANDMARKS]
-    best = best[surprise[best] > 0.45 * surprise[best[0]]]
-    codes = words.letters(best, WORD_LETTERS)
-    packed: dict[bytes, None] = {}
-    for c in codes:  # the same word with other punctuation is one landmark
-        packed.setdefault(bytes(c[c > 0]).ljust(LANDMARK_LETTERS, b"\0"))
-    return np.array([list(k) for k in list(packed)[:LANDMARKS]], dtype=np.uint8).reshape(-1, LANDMARK_LETTERS)
-
-
-def _disguised(model: ToxicityModel) -> np.ndarray:
-    """Margin of each landmark with a foreign letter inserted, at the place that lowers it most."""
-    out = np.full(len(model.norms), np.inf)
-    for k, letters in enumerate(model.landmarks):
+    found = []
+    for n in range(SHORTEST, LONGEST + 1):
+        long = letters[:, n - 1] > 0
+        beginnings, which = np.unique(letters[long][:, :n], axis=0, return_inverse=True)
+        if not len(beginnings):
+            break
+        own = np.full(len(letters), -1)
+        own[long] = which.ravel()
+        own = own[words.of]
+        pair, count = np.unique(own[own >= 0] * len(y) + words.row[own >= 0], return_counts=True)
+        beginning, text = np.divmod(pair, len(y))
+        part = np.minimum(count / np.maximum(FULL_SHARE * length[text], 1), 1)
+        toxic, all_texts, squares = (np.bincount(beginning, v) for v in (part * y[text], part, part ** 2))
+        surprise = (toxic - share * all_texts) / np.sqrt(share * (1 - share) * squares + 0.5)
+        found += [(-surprise[i], -n, bytes(beginnings[i])) for i in np.flatnonzero(surprise > SURPRISE)]
+    taken: list[bytes] = []
+    for _, _, own in sorted(found):
+        if not any(own.startswith(t) or t.startswith(own) for t in taken):
+            taken.append(own)
+    return np.array([list(t.ljust(LONGEST, b"\0")) for t in taken], dtype=np.uint8).reshape(-1, LONGEST)
+
+
+def _least_nearness(landmarks: np.ndarray, words: Words, clean: np.ndarray) -> np.ndarray:
+    """How near a word must be to each landmark.
+
+    Near enough for one inserted letter, unless clean texts have many words
+    that resemble the landmark so much; then as near as it takes to leave them out.
+    """
+    least = np.zeros(len(landmarks))
+    for k, letters in enumerate(landmarks):
         letters = letters[letters > 0]
         # Code 1 is a letter that no landmark has.
         spoiled = np.array([np.insert(letters, at, 1) for at in range(1, len(letters))])
-        own = np.sqrt(subsequence_kernel(spoiled, spoiled))
-        near = subsequence_kernel(spoiled, np.repeat(model.landmarks[k:k + 1], len(spoiled), 0)) / (own * model.norms[k])
-        out[k] = (near ** 2).min() * model.weights[k]
-    return out
+        least[k] = 0.98 * _nearness(spoiled, np.repeat(landmarks[k:k + 1], len(spoiled), 0)).min()
+    word, mark, value = ToxicityModel(landmarks, least, np.zeros(len(landmarks)), np.ones(len(landmarks), bool)).similar(words)
+    times = np.bincount(words.of[clean[words.row]], minlength=len(words.at))
+    allowed = LOOSE_PER_MILLION * times.sum() / 1e6
+    for k in range(len(landmarks)):
+        own = np.flatnonzero((mark == k) & (value < 0.999))
+        own = own[np.argsort(-value[own])]
+        over = own[np.cumsum(times[word[own]]) > allowed]
+        if len(over):
+            least[k] = min(value[over[0]] + 1e-6, 0.999)
+    return least
 
 
 def _separate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -221,46 +272,45 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     y = np.array([toxic[i] for i in keep], dtype=float)
     words = Words(scan)
     if not len(y) or y.min() == y.max() or not len(words.at):
-        share = (y.sum() + 0.5) / (len(y) + 1)
-        return ToxicityModel(np.zeros((0, LANDMARK_LETTERS), np.uint8), np.zeros(0), 0.0,
-                             float(np.log(share / (1 - share))))
-    model = ToxicityModel(_landmarks(words, y), np.zeros(0))
-    gram = subsequence_kernel(np.repeat(model.landmarks, len(model.norms), 0),
-                              np.tile(model.landmarks, (len(model.norms), 1))).reshape(len(model.norms), -1)
-    gram = (gram / np.outer(model.norms, model.norms)) ** 2
+        return _constant(y)
+    landmarks = _landmarks(words, y)
+    if not len(landmarks):
+        return _constant(y)
+    count = len(landmarks)
+    model = ToxicityModel(landmarks, _least_nearness(landmarks, words, y == 0), np.zeros(count), np.ones(count, bool))
+    gram = _nearness(np.repeat(landmarks, count, 0), np.tile(landmarks, (count, 1))).reshape(count, count)
     value, vector = np.linalg.eigh(gram.astype(float))
-    whiten = vector / np.sqrt(np.maximum(value, 1e-3)) @ vector.T
+    whiten = vector / np.sqrt(np.maximum(value, 1e-2)) @ vector.T
 
     word, mark, near = model.similar(words)
-    each = np.zeros((len(words.at), len(model.norms)), dtype=np.float32)
-    each[word, mark] = near
-    sentence = words.sentences()
-    first = np.flatnonzero(np.diff(sentence, prepend=-1))
-    features = np.add.reduceat(each[words.of], first, axis=0) @ whiten
-    x = np.hstack([features, np.ones((len(first), 1))])
+    hits = np.zeros((len(words.at), count))
+    hits[word, mark] = near
+    first = np.flatnonzero(np.diff(words.sentences(), prepend=-1))
     row = words.row[first]
-    edge = np.flatnonzero(np.diff(row, prepend=-1))
-    score = features @ whiten.sum(1)
-    for _ in range(4):
-        # Sentences of toxic texts that stand out from the clean ones are positive; the others teach nothing.
-        top = score == np.repeat(np.maximum.reduceat(score, edge), np.diff(np.append(edge, len(row))))
-        out = score > np.quantile(score[y[row] == 0], 0.999)
-        use = (y[row] == 0) | (out if out[y[row] == 1].any() else top)
-        target = np.where(y[row] == 1, 1.0, -1.0)
-        share = np.where(target > 0, 0.5 / max((use & (target > 0)).sum(), 1), 0.5 / max((use & (target < 0)).sum(), 1))
-        w = _separate(x[use], target[use], share[use])
-        score = x @ w
-    model.weights = whiten @ w[:-1]
-    # Calibrate the documents' margins by logistic regression.
+    sentences = np.add.reduceat(hits[words.of], first, axis=0)
+    texts_of = np.zeros((len(y), count))
+    np.add.at(texts_of, row, sentences)
+    # A landmark that clean texts hardly ever have makes its sentence toxic; others count by their share of a text.
+    model.alone = (texts_of[y == 0] > 0).mean(0) < CLEAN_SHARE
+    length = np.bincount(words.row, minlength=len(y))
+    texts_of[:, ~model.alone] *= 100 / (length[:, None] + FEW_WORDS)
+    sentences[:, ~model.alone] = 0
+    telling = (y[row] == 1) & (sentences > 0).any(1)
+    taught = telling | (y[row] == 0)
+    examples = np.vstack([texts_of, sentences[taught]]) @ whiten
+    toxic = np.concatenate([y == 1, telling[taught]])
+    w = _separate(np.column_stack([examples, np.ones(len(examples))]), np.where(toxic, 1.0, -1.0),
+                  np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum()))
+    model.weights = whiten @ w[:count]
+    # Calibrate the texts' margins by logistic regression.
     margin, a, b = model.margins(scan), 1.0, 0.0
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a * margin + b, -30, 30)))
         z, h = np.stack([margin, np.ones_like(margin)], 1), np.maximum(p * (1 - p), 1e-6)
         step = np.linalg.solve((z * h[:, None]).T @ z + 1e-2 * np.eye(2), z.T @ (y - p) - 1e-2 * np.array([a, b]))
         a, b = a + float(np.clip(step[0], -2, 2)), b + float(np.clip(step[1], -2, 2))
-    # Some toxic labels have no insult behind them, which moves the even score up to the plain insults. It
-    # belongs halfway between the clean texts and the insults that an inserted letter disguises.
-    clean, disguised = np.quantile(margin[y == 0], 0.999), _disguised(model)
+    # The even score belongs below a single disguised insult, halfway to the clean texts.
+    clean, disguised = np.quantile(margin[y == 0], 0.995), (model.least * model.weights)[model.alone]
     disguised = disguised[disguised > clean]
     if a > 0 and len(disguised):
         b = max(b, -a * (clean + float(disguised.min())) / 2)
@@ -268,6 +318,13 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return model
 
 
+def _constant(y: np.ndarray) -> ToxicityModel:
+    """Without both classes, or without telling words, every text gets the share of toxic ones."""
+    share = (y.sum() + 0.5) / (len(y) + 1)
+    return ToxicityModel(np.zeros((0, LONGEST), np.uint8), np.zeros(0), np.zeros(0), np.zeros(0, bool), 0.0,
+                         float(np.log(share / (1 - share))))
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents of each class outside the held-out fold."""
     return fit_toxicity(*labelled_sample(docs, labels, "toxic", rows))
