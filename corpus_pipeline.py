@@ -8,6 +8,7 @@ one. All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paymon.llm import decontaminate, mixing, nearcopies, packing, toxicity
 from paymon.session import run_folder
@@ -31,7 +32,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of the sources takes them."""
-    return mixing.repeat_rows(mixing.mix_sources(docs)).select(*[f"`{c}`" for c in docs.columns])
+    whole = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    return mixing.repeat_rows(mixing.mix_sources(whole)).select("document.*")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
