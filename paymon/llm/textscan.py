@@ -30,16 +30,18 @@ _EXACT = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint
 _LOWER = _EXACT.copy()
 _LOWER[65:91] = _LOWER[97:123]
 
-_powers: dict[int, np.ndarray] = {}
+STEP = 1 << 16
 
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
-def _power(base: int, n: int) -> np.ndarray:
-    have = _powers.get(base)
+
+def _power(base: int, n: int, step: int = 1) -> np.ndarray:
+    """The first ``n`` powers of ``base ** step``."""
+    have = _powers.get((base, step))
     if have is None or len(have) < n:
-        size = max(n, SLICE_BYTES + 1)
-        steps = np.full(size, base, dtype=_U)
+        steps = np.full(max(n, STEP), pow(base, step, 1 << 64), dtype=_U)
         steps[0] = 1
-        have = _powers[base] = np.cumprod(steps, dtype=_U)
+        have = _powers[base, step] = np.cumprod(steps, out=steps)
     return have[:n]
 
 
@@ -83,9 +85,14 @@ class Scan:
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the bytes of each span; equal spans have equal hashes wherever they stand."""
         if self._sums is None:
-            self._sums = np.zeros(len(self.data) + 1, dtype=_U)
-            np.cumsum(self._table[self.data] * _power(_BASE, len(self.data)), out=self._sums[1:])
-        raw = (self._sums[end] - self._sums[start]) * _power(_BASE_INV, len(self.data) + 1)[start]
+            # In place and step by step: each whole array takes eight times the size of the texts.
+            sums = np.zeros(len(self.data) + 1, dtype=_U)
+            np.take(self._table, self.data, out=sums[1:], mode="clip")
+            for a, far in zip(range(1, len(sums), STEP), _power(_BASE, len(sums) // STEP + 1, STEP)):
+                sums[a:a + STEP] *= _power(_BASE, STEP)[:len(sums) - a] * far
+            self._sums = np.cumsum(sums, out=sums)
+        raw = self._sums[end] - self._sums[start]
+        raw *= _power(_BASE_INV, STEP)[start % STEP] * _power(_BASE_INV, len(self._sums) // STEP + 1, STEP)[start // STEP]
         return mix(raw)
 
     def word_hash(self) -> np.ndarray:

@@ -196,11 +196,12 @@ def _landmarks(words: Words, y: np.ndarray) -> np.ndarray:
     that continue each other, only the most surprising one is taken, the longest
     of equal ones.
     """
-    codes = words.letters(np.arange(len(words.at)), WORD_LETTERS)
-    place = np.cumsum(codes > 0, axis=1)
-    row, at = np.nonzero((codes > 0) & (place <= LONGEST))
-    letters = np.zeros((len(codes), LONGEST), dtype=np.uint8)
-    letters[row, place[row, at] - 1] = codes[row, at]
+    letters = np.zeros((len(words.at), LONGEST), dtype=np.uint8)
+    for a in range(0, len(letters), 8192):
+        codes = words.letters(np.arange(a, min(a + 8192, len(letters))), 2 * LONGEST)
+        place = np.cumsum(codes > 0, axis=1)
+        row, at = np.nonzero((codes > 0) & (place <= LONGEST))
+        letters[a + row, place[row, at] - 1] = codes[row, at]
     length = np.bincount(words.row, minlength=len(y))
     share = (y.sum() + 1) / (len(y) + 2)
     found = []
@@ -264,9 +265,9 @@ def _separate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit on labelled texts. With one class only, every text gets that class's share as score."""
-    scan = Scan(pa.array(texts, pa.large_string()))
     # One text of each group of near copies: those that share their smallest shingle.
-    least = [int(s[0]) if len(s) else -1 for s in shingle_sets(scan)]
+    least = [int(s[0]) if len(s) else -1 for a in range(0, len(texts), 100)
+             for s in shingle_sets(Scan(pa.array(texts[a:a + 100], pa.large_string())))]
     keep = sorted({v: i for i, v in reversed(list(enumerate(least)))}.values())
     scan = Scan(pa.array([texts[i] for i in keep], pa.large_string()))
     y = np.array([toxic[i] for i in keep], dtype=float)
@@ -283,11 +284,13 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     whiten = vector / np.sqrt(np.maximum(value, 1e-2)) @ vector.T
 
     word, mark, near = model.similar(words)
-    hits = np.zeros((len(words.at), count))
+    hits = np.zeros((len(words.at), count), dtype=np.float32)
     hits[word, mark] = near
-    first = np.flatnonzero(np.diff(words.sentences(), prepend=-1))
-    row = words.row[first]
-    sentences = np.add.reduceat(hits[words.of], first, axis=0)
+    sentence = words.sentences()
+    row = words.row[np.flatnonzero(np.diff(sentence, prepend=-1))]
+    found = np.flatnonzero(np.isin(words.of, word))
+    sentences = np.zeros((len(row), count))
+    np.add.at(sentences, sentence[found], hits[words.of[found]])
     texts_of = np.zeros((len(y), count))
     np.add.at(texts_of, row, sentences)
     # A landmark that clean texts hardly ever have makes its sentence toxic; others count by their share of a text.
