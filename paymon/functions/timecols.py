@@ -57,10 +57,12 @@ def minute_id(ts: Column) -> Column:
 
 
 def utc(value) -> Column:
-    """A fixed instant from ISO text, a date or a datetime; without an offset it is UTC.
+    """A fixed instant from ISO text, a date, a datetime or microseconds since the epoch; without an offset it is UTC.
 
     Neither the session's time zone nor that of the Python process plays a part.
     """
+    if isinstance(value, int):
+        return F.timestamp_micros(F.lit(value))
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif not isinstance(value, dt.datetime):

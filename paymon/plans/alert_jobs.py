@@ -13,7 +13,7 @@ from paymon.operators.pivots import MINUTE_PIVOT_SQL
 from paymon.operators.rules import rule_scores_sql
 from paymon.plans.common import rule_table
 from paymon.schemas import ACKNOWLEDGEMENTS, NOTIFICATION_LOG, OUTBOX
-from paymon.session import cut_lineage, run_folder
+from paymon.session import cut_lineage
 from paymon.sources import store, tables
 
 
@@ -57,24 +57,29 @@ def dispatch(r: DataFrame, acks_path: str, outbox_path: str, log_path: str,
     return log
 
 
-def _ack_folder(spark: SparkSession, name: str) -> dict:
-    base = run_folder(spark, name)
-    return {"acks": f"{base}/acknowledgements", "outbox": f"{base}/outbox", "log": f"{base}/notification_log"}
+def _stored(spark: SparkSession, data_dir: str) -> dict:
+    """Where dispatch keeps what it sent, logged and acknowledged; the same on every run."""
+    return {name: store.result_folder(spark, data_dir, name) for name in ("acknowledgements", "outbox", "notification_log")}
 
 
 def acknowledge_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stored acknowledgement requests to R."""
     r = rule_table(spark, data_dir)
-    paths = _ack_folder(spark, "acknowledge")
-    return acknowledge(r, tables.ack_requests(spark, data_dir), paths["acks"])
+    return acknowledge(r, tables.ack_requests(spark, data_dir), _stored(spark, data_dir)["acknowledgements"])
 
 
 def alert_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply acknowledgement requests, then dispatch every pending alert of R once."""
-    r = rule_table(spark, data_dir)
-    paths = _ack_folder(spark, "alert_dispatch")
-    acknowledge(r, tables.ack_requests(spark, data_dir), paths["acks"])
-    return dispatch(r, paths["acks"], paths["outbox"], paths["log"])
+    """Apply acknowledgement requests, then dispatch every pending alert of R once.
+
+    What was sent is stored, so the next run returns only alerts that are new.
+    """
+    return _dispatch_stored(spark, data_dir, rule_table(spark, data_dir))
+
+
+def _dispatch_stored(spark: SparkSession, data_dir: str, r: DataFrame) -> DataFrame:
+    paths = _stored(spark, data_dir)
+    acknowledge(r, tables.ack_requests(spark, data_dir), paths["acknowledgements"])
+    return dispatch(r, paths["acknowledgements"], paths["outbox"], paths["notification_log"])
 
 
 def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +109,10 @@ def render_chat_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notification_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notification log of a dispatch run joined to the anomalies it concerns."""
-    r = rule_table(spark, data_dir)
-    log = alert_dispatch(spark, data_dir)
+    """Everything dispatch has logged, pending alerts included, joined to the anomalies it concerns."""
+    r = cut_lineage(rule_table(spark, data_dir))
+    _dispatch_stored(spark, data_dir, r)
+    log = store.read_table(spark, _stored(spark, data_dir)["notification_log"], NOTIFICATION_LOG)
     return alerts.notification_history(log, r)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paymon.functions.timecols import utc
 from paymon.models import autoencoder as ae_mod
 from paymon.models import ensemble_model, hybrid, iforest, lof, ocsvm
 from paymon.operators import ensemble as ens
@@ -110,7 +111,8 @@ def hybrid_cycle(lines: DataFrame, results_path: str, model_params=None) -> Data
     """
     spark = lines.sparkSession
     existing = store.read_table(spark, results_path, HYBRID_RESULTS)
-    mark = existing.select(F.max("timestamp")).first()[0]
+    # As microseconds: a collected timestamp would be a local time of this Python process.
+    mark = existing.select(F.max(F.unix_micros("timestamp"))).first()[0]
     new = reports.new_since_mark(lines, mark)
     if new.limit(1).count() == 0:
         return spark.createDataFrame([], HYBRID_RESULTS)
@@ -160,10 +162,10 @@ def ensemble_cycle(features: DataFrame, results_path: str, rule_results: DataFra
     """One ensemble cycle; returns (model, rows appended by this cycle)."""
     spark = features.sparkSession
     existing = store.read_table(spark, results_path, ENSEMBLE_RESULTS)
-    mark = existing.select(F.max("timestamp")).first()[0]
+    mark = existing.select(F.max(F.unix_micros("timestamp"))).first()[0]
     if model is None or refit:
         model = ensemble_model.fit_ensemble(features)
-    new = features if mark is None else features.where(F.col("minute_ts") > F.lit(mark))
+    new = features if mark is None else features.where(F.col("minute_ts") > utc(mark))
     scored = cut_lineage(ensemble_model.predict(new, model, lof_train=mark is None and refit))
     store.append_new(scored, results_path, ["id"], ENSEMBLE_RESULTS)
     stored = store.read_table(spark, results_path, ENSEMBLE_RESULTS)

@@ -129,7 +129,7 @@ def new_since_mark(spark: SparkSession, data_dir: str, mark=None) -> DataFrame:
 def late_rows(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
     """Lines that arrived after a run for minutes at or before its mark."""
     if run_at is None:
-        run_at = tables.txn_counts(spark, data_dir).select(F.max("ingested_at")).first()[0]
+        run_at = tables.txn_counts(spark, data_dir).select(F.max(F.unix_micros("ingested_at"))).first()[0]
     return reports.late_rows(tables.txn_counts(spark, data_dir), run_at)
 
 

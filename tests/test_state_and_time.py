@@ -1,5 +1,7 @@
 """Stored state, advice, limits and instants that do not depend on any time zone."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,20 +28,44 @@ def test_scored_minutes_are_stored_once(spark, small_dir):
     assert stored.count() == stored.select("id").distinct().count() == scored.count() > 0
 
 
-def test_second_cycle_scores_later_minutes_only(spark):
-    import datetime as dt
-
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Sao_Paulo"])
+def test_second_cycle_scores_later_minutes_only(spark, monkeypatch, zone):
     from paymon.plans.model_jobs import hybrid_cycle
 
-    start = dt.datetime(2026, 3, 1)
-    lines = [(start + dt.timedelta(minutes=i), s, n + i % 7) for i in range(90) for s, n in (("approved", 100), ("denied", 5))]
-    schema, path = "timestamp timestamp, status string, count bigint", run_folder(spark, "cycles")
-    first = hybrid_cycle(spark.createDataFrame(lines[:120], schema), path)
-    second = hybrid_cycle(spark.createDataFrame(lines, schema), path)
-    assert (first.count(), second.count()) == (60, 30)
-    assert second.agg(F.min("timestamp")).first()[0] > first.agg(F.max("timestamp")).first()[0]
-    assert spark.read.parquet(path).count() == 90
-    assert hybrid_cycle(spark.createDataFrame(lines, schema), path).count() == 0
+    def lines(n):
+        minute = F.floor(F.col("id") / 2)
+        return spark.range(2 * n).select(
+            F.timestamp_seconds(1772323200 + 60 * minute).alias("timestamp"),
+            F.when(F.col("id") % 2 == 0, "approved").otherwise("denied").alias("status"), (50 + minute % 7).alias("count"))
+
+    path = run_folder(spark, "cycles")
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        first, second = hybrid_cycle(lines(60), path), hybrid_cycle(lines(90), path)
+        assert (first.count(), second.count()) == (60, 30)
+        assert second.agg(F.min("timestamp")).first()[0] > first.agg(F.max("timestamp")).first()[0]
+        assert spark.read.parquet(path).count() == 90
+        assert hybrid_cycle(lines(90), path).count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_second_dispatch_sends_nothing_and_the_history_stays(spark, small_dir):
+    from paymon.plans import alert_jobs
+
+    alert_jobs.alert_dispatch(spark, small_dir)
+    assert alert_jobs.alert_dispatch(spark, small_dir).count() == 0
+    history = alert_jobs.notification_history(spark, small_dir)
+    log = spark.read.parquet(store.result_folder(spark, small_dir, "notification_log"))
+    assert history.count() == log.count() > 0
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    rows = spark.createDataFrame([(1, '{"denied": 4, "denied": 7}'), (2, '{"denied": 4')], "request_id long, body string")
+    got = requests.validate_minute_requests(rows.withColumn("received_at", utc("2026-03-01"))).orderBy("request_id").collect()
+    assert [(r.valid, r.denied) for r in got] == [(True, 7), (False, None)]
 
 
 def test_gaps_without_features_copy_the_rule_result(spark):
