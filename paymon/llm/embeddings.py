@@ -87,14 +87,15 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
 
     Two vectors link when their cosine is at least 0.95. Null and zero vectors,
     and those with null or non-finite components, link with nothing, and neither
-    do vectors of different lengths. Equal vectors are compared once.
+    do vectors of different lengths. Equal vectors are compared once, and a
+    repeated row is a vector of its own, linked with the first.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     v = F.col("embedding")
     usable = (F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    good = vectors.where(F.coalesce(usable, F.lit(False))).select("vec_id", F.transform(v, lambda x: x + F.lit(0).cast("float")).alias("embedding"))
-    distinct = cut_lineage(good.groupBy("embedding").agg(
+    rows = vectors.select("vec_id", F.when(usable, F.transform(v, lambda x: x + F.lit(0).cast("float"))).alias("embedding"))
+    distinct = cut_lineage(rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).withColumn("dim", F.size("embedding")))
     edges, counts = None, None
     for dim, n in sorted((r.dim, r["count"]) for r in distinct.groupBy("dim").count().collect()):
@@ -108,8 +109,7 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     classes = distinct.join(counts, "vec_id", "left").join(roots, F.col("vec_id") == F.col("node"), "left").select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("root", "vec_id").alias("component_id"))
-    members = good.join(classes, "embedding").select(F.col("vec_id").alias("id"), "n_links", "component_id")
-    return vectors.join(members, F.col("vec_id") == F.col("id"), "left").select(
+    return rows.join(classes, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
         (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))

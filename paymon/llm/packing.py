@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PACKED = ("input_ids binary, n_tokens int, cu_seqlens array<int>, position_resets array<int>, "
           "doc_ids array<long>, piece_starts array<long>")
 
+# The tokenizer fails on very long runs of blanks, so they are tokenised in stretches of this length.
+BLANKS = re.compile(r"(\s{10000})")
+
 _encoders: dict[str, object] = {}
 
 
@@ -115,6 +119,8 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, row_tokens: i
     are the cumulative segment lengths; positions restart at position_resets.
     Segment k is the piece of document doc_ids[k] that begins at its token
     piece_starts[k]. Null and empty texts have no tokens and are in no row.
+    Texts may be of any length, blanks included. Repeated rows are packed each,
+    other columns are ignored, and an empty table gives no rows.
     ``ranks_path`` defaults to a file in the folder named by TOKENIZER_DIR and
     must be there on every executor.
     """
@@ -129,7 +135,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, row_tokens: i
                 for d, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                     if text:
                         ids.append(d)
-                        tokens.append(np.array(encode(text), dtype="<u4"))
+                        tokens.append(np.array([t for part in BLANKS.split(text) for t in encode(part)], dtype="<u4"))
                         held += len(tokens[-1])
                 if held >= GROUP_TOKENS:
                     yield pack(ids, tokens, row_tokens)
