@@ -2,7 +2,8 @@
 
 A fixed mask picks some of the words in a window and ignores the others, so a
 benchmark passage is found although words at ignored places were replaced. The
-hashes of the masked windows of the benchmark are held sorted; every document
+masks are chosen so that, wherever the tolerated changes fall, one of them misses
+all of them: no passage within the tolerance is overlooked. The hashes of the masked windows of the benchmark are held sorted; every document
 is looked up against them, and around each hit the words of the benchmark item
 are compared one by one with those of the document.
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,6 @@ from pyspark.sql import DataFrame
 from paymon.llm.textscan import Scan, mix, slices
 from paymon.session import ship_package
 
-# 1: the word counts, 0: the word is ignored.
-MASKS = ("110110011", "111010111", "101100111011")
 BLOCK_WORDS = 1_000_000
 WINDOW = 20
 AGREEMENT = 0.8
@@ -32,14 +32,39 @@ MIN_WORDS = 5
 HITS = "doc_id long, item_id long, word_at long, n_compared int, n_equal int"
 
 
-def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
-    """Hash of the masked window that begins at each word."""
-    n = max(len(words) - len(mask) + 1, 0)
-    out = np.full(n, len(mask), dtype=np.uint64)
-    for k, bit in enumerate(mask):
-        if bit == "1":
-            out = mix(out * np.uint64(0x100000001B3) + words[k:k + n])
-    return out
+# The words that count in a window: two stretches, each given by its first word and its length.
+Mask = tuple[tuple[int, int], tuple[int, int]]
+
+
+def masks(span: int, gaps: int) -> list[Mask]:
+    """Masks over ``span`` words, one of which is untouched wherever ``gaps`` words are replaced.
+
+    The span is cut into gaps + 2 stretches, so at least two of them stay whole; each pair is a mask.
+    """
+    cuts = [span * k // (gaps + 2) for k in range(gaps + 3)]
+    return list(combinations([(low, high - low) for low, high in zip(cuts, cuts[1:])], 2))
+
+
+class Seeds:
+    """Hashes of the masked windows that begin at each word."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self.stretches: dict[int, np.ndarray] = {}
+
+    def stretch(self, size: int) -> np.ndarray:
+        if size not in self.stretches:
+            n = max(len(self.words) - size + 1, 0)
+            out = np.full(n, size, dtype=np.uint64)
+            for k in range(size):
+                out = mix(out * np.uint64(0x100000001B3) + self.words[k:k + n])
+            self.stretches[size] = out
+        return self.stretches[size]
+
+    def of(self, span: int, mask: Mask) -> np.ndarray:
+        n = max(len(self.words) - span + 1, 0)
+        (a, a_size), (b, b_size) = mask
+        return self.stretch(a_size)[a:a + n] * np.uint64(0x9E3779B97F4A7C15) + self.stretch(b_size)[b:b + n]
 
 
 @dataclass
@@ -49,7 +74,7 @@ class Benchmark:
     item_ids: np.ndarray
     bounds: np.ndarray
     words: np.ndarray
-    seeds: list[tuple[str, np.ndarray, np.ndarray]]
+    seeds: list[tuple[int, Mask, np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, item_ids: list[int], texts: list[str | None]) -> Benchmark:
@@ -57,33 +82,34 @@ class Benchmark:
         words, bounds = scan.word_hash(), scan.bounds()
         lengths = np.diff(bounds)
         item = np.repeat(np.arange(len(lengths)), lengths)
-        seeds = []
-        shortest = min(map(len, MASKS))
-        short = sorted({int(n) for n in lengths if MIN_WORDS <= n < shortest})
-        # Items too short for a mask are sought by all their words.
-        for mask in (*MASKS, *("1" * n for n in short)):
-            found = _seeds(words, mask)
-            at = np.arange(len(found))
-            ok = item[at] == item[at + len(mask) - 1] if len(found) else np.zeros(0, dtype=bool)
-            if len(mask) < shortest:
-                ok &= lengths[item[at]] == len(mask)
-            order = np.argsort(found[ok], kind="stable")
-            seeds.append((mask, found[ok][order], at[ok][order]))
+        # Items that tolerate as many changes share their masks, which span the shortest of them.
+        gaps = np.minimum(lengths, WINDOW) - np.ceil(AGREEMENT * np.minimum(lengths, WINDOW)).astype(np.int64)
+        gaps[lengths < MIN_WORDS] = -1
+        own, seeds = Seeds(words), []
+        for g in np.unique(gaps[gaps >= 0]).tolist():
+            span = min(int(lengths[gaps == g].min()), WINDOW)
+            for mask in masks(span, g):
+                found = own.of(span, mask)
+                at = np.arange(len(found))
+                ok = (item[at] == item[at + span - 1]) & (gaps[item[at]] == g)
+                order = np.argsort(found[ok], kind="stable")
+                seeds.append((span, mask, found[ok][order], at[ok][order]))
         return cls(np.asarray(item_ids, dtype=np.int64), bounds, words, seeds)
 
     def find(self, scan: Scan) -> list[np.ndarray]:
         """Columns row, item, word_at, n_compared, n_equal; one row per text and item found in it."""
         words, bounds = scan.word_hash(), scan.bounds()
         rows, items, starts = [], [], []
-        for mask, seeds, where in self.seeds:
-            own = _seeds(words, mask)
+        masked = Seeds(words)
+        for span, mask, seeds, where in self.seeds:
+            own = masked.of(span, mask)
             if not len(own) or not len(seeds):
                 continue
             # A table of leading bits rules out nearly all windows before the exact search.
             may = np.zeros(1 << 20, dtype=bool)
             may[(seeds >> np.uint64(44)).astype(np.int64)] = True
             at = np.flatnonzero(may[(own >> np.uint64(44)).astype(np.int64)])
-            at = at[scan.row[at] == scan.row[at + len(mask) - 1]]
+            at = at[scan.row[at] == scan.row[at + span - 1]]
             low, high = np.searchsorted(seeds, own[at], "left"), np.searchsorted(seeds, own[at], "right")
             times = high - low
             at = np.repeat(at, times)
@@ -132,8 +158,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     word_at is the word at which the compared stretch begins, n_equal of its
     n_compared words agree. A passage counts when, in some window of 20 words
-    (or the whole of a shorter item), four fifths agree. Items of fewer than
-    five words and null texts match nothing; an empty benchmark finds nothing.
+    (or the whole of a shorter item), four fifths agree; every such passage is
+    found. Items of fewer than five words and null texts match nothing; an empty
+    benchmark finds nothing. Very long texts are searched whole, repeated rows
+    each give their rows, and further columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
