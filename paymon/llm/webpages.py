@@ -19,6 +19,7 @@ import re
 from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -75,12 +76,20 @@ _ARTICLE = re.compile(r"/(?:article|main)(?:\.[^/]*)?$")
 _DIGITS = re.compile(r"\d+")
 
 
-def _names_a_role(named: str) -> bool:
+@lru_cache(10_000)
+def _roles(named: str) -> tuple[bool, bool, bool]:
+    """Whether the names of a part mark it as one with articles of its own, as no content, and so within an article."""
+    within = False
     for name in named.lower().split():
         words = {w for w in re.split(r"[_\-\d]+", name) if w}
-        if words & ROLE_WORDS and words <= ROLE_WORDS | PART_WORDS:
-            return True
-    return False
+        within = within or bool(words & ROLE_WORDS) and words <= ROLE_WORDS | PART_WORDS
+    return bool(OTHERS.search(named)), bool(ROLES.search(named) and ROLES.search(STATES.sub("", named))), within
+
+
+@lru_cache(10_000)
+def _place_name(named: str) -> str:
+    """The names without numbers, which often differ from page to page."""
+    return _DIGITS.sub("", named).replace("/", " ")
 
 
 def parts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
@@ -138,18 +147,19 @@ def parts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                 if open_[k][0] in BLOCK:
                     break
         if tag in BLOCK or tag in ASIDE:
-            named = " ".join("".join(m) for m in _NAMED.findall(found[3]))
+            named = " ".join("".join(m) for m in _NAMED.findall(found[3])) if found[3] else ""
+            others, no_content, within = _roles(named) if named else (False, False, False)
             _, path, dropped, by_name, area = open_[-1]
             dropped = dropped or tag in ASIDE and not (tag == "header" and area)
-            role = not area or _names_a_role(named)
+            role = not area or within
             if tag not in ("html", "body", "main"):
-                dropped = dropped or bool(OTHERS.search(named)) and (role or tag == "article")
+                dropped = dropped or others and (role or tag == "article")
             if tag in ("article", "main"):
                 by_name = by_name and area == 2
                 area = 2 if tag == "article" else max(area, 1)
             elif tag not in ("html", "body"):
-                by_name = by_name or role and bool(ROLES.search(named) and ROLES.search(STATES.sub("", named)))
-            place = f"{path}/{tag}.{_DIGITS.sub('', named).replace('/', ' ')}" if named else f"{path}/{tag}"
+                by_name = by_name or role and no_content
+            place = f"{path}/{tag}.{_place_name(named)}" if named else f"{path}/{tag}"
             open_.append((tag, place, dropped, by_name, area))
             yield place, dropped or by_name, area > 0, ""
     yield from block()
@@ -163,7 +173,12 @@ def host_of(url: str | None) -> str:
 
 
 def _token(path: str, text: str) -> int:
-    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63) if text else _element(path)
+
+
+@lru_cache(100_000)
+def _element(path: str) -> int:
+    return xxhash.xxh64_intdigest(path) - (1 << 63)
 
 
 def _host_key(url: str | None) -> int:
