@@ -88,12 +88,12 @@ def level_of(score: Column, warning: float | None, critical: float | None) -> Co
 
 
 def ensemble_results(scored: DataFrame, norm_cols: dict[str, str], params: EnsembleParams,
-                     ts_col: str = "minute_ts") -> DataFrame:
+                     ts_col: str = "minute_ts", keep: tuple[str, ...] = ()) -> DataFrame:
     """Project scored minutes onto the ensemble result table.
 
     ``norm_cols`` maps each model field to the column holding its normalised
     score. The level uses the unrounded mean; the stored score has 3 dp and
-    each model score 4 dp.
+    each model score 4 dp. Columns to ``keep`` follow as they are.
     """
     score = ensemble_mean([F.col(norm_cols[f]) for f in MODEL_FIELDS])
     level = level_of(score, params.warning, params.critical)
@@ -106,4 +106,4 @@ def ensemble_results(scored: DataFrame, norm_cols: dict[str, str], params: Ensem
         round_half_even_exact(score, 3).cast("decimal(6,3)").alias("anomaly_score"),
         level.alias("alert_level"),
         model_scores.alias("model_scores"),
-        F.lit(ENSEMBLE_METHOD).alias("ensemble_method"))
+        F.lit(ENSEMBLE_METHOD).alias("ensemble_method"), *keep)

@@ -9,6 +9,8 @@ Spark runs as a per-partition top-k followed by a final merge.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -322,3 +324,52 @@ def late_rows(txn: DataFrame, run_at) -> DataFrame:
     minutes = F.floor((F.unix_micros("ingested_at") - F.unix_micros("timestamp")) / F.lit(MINUTE_US))
     return late.select("timestamp", "merchant_id", "status", "count", "ingested_at",
                        minutes.cast("bigint").alias("lateness_minutes"))
+
+
+# ---------------------------------------------------------------- all figures of a detector in one table
+
+def _figures(df: DataFrame, report: str, item: Column, measures: dict[str, Column]) -> DataFrame:
+    """(report, item, measure, value): one row for each measure of each row of ``df``."""
+    entries = F.array(*[F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value"))
+                        for name, value in measures.items()])
+    return df.select(F.lit(report).alias("report"), item.cast("string").alias("item"), F.inline(entries))
+
+
+def _columns(*names: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in names}
+
+
+def ensemble_figures(e: DataFrame) -> DataFrame:
+    """Timeline, overview, levels, model means, top critical minutes and hourly alerts of ensemble results.
+
+    Minutes and hours are named by their start in microseconds since 1970 UTC.
+    An empty table gives an overview of zeros and model means without a value.
+    """
+    every = F.lit("all")
+    fields = dict(MODEL_LABELS)
+    names = F.create_map(*[F.lit(x) for pair in fields.items() for x in pair])
+    top = ensemble_top_critical(e).withColumnsRenamed({"iso_forest": "isolation_forest", "anomaly_score": "score"})
+    found = [
+        _figures(e, "timeline", F.unix_micros("timestamp"), {"score": F.col("anomaly_score")}),
+        _figures(ensemble_overview(e), "overview", every, _columns("total", "anomalies", "pct")),
+        _figures(ensemble_level_counts(e), "levels", F.col("alert_level"), _columns("cnt")),
+        _figures(mean_score_by_model(e), "models", names[F.col("model")], _columns("avg_score")),
+        _figures(top, "top_critical", F.unix_micros("timestamp"), _columns("score", *fields.values())),
+        _figures(ensemble_hourly_alerts(e), "hourly", F.unix_micros("hr"), _columns("critical", "warning"))]
+    return reduce(DataFrame.unionAll, found)
+
+
+def hybrid_figures(h: DataFrame, acks: DataFrame) -> DataFrame:
+    """Timeline, levels, histogram, top critical results and health figures of hybrid results.
+
+    A result counts as notified once an acknowledgement names its id.
+    """
+    top = top_critical(h, acks).withColumn("notified", F.col("notified").cast("int"))
+    stats = ("evaluated", "anomalies", "critical", "warning", "avg_score", "max_score", "notified", "pending")
+    found = [
+        _figures(h, "timeline", F.col("id"), {"score": F.col("anomaly_score")}),
+        _figures(alerts_by_level(h), "levels", F.col("alert_level"), _columns("cnt")),
+        _figures(score_histogram(h), "histogram", F.col("bucket"), _columns("cnt")),
+        _figures(top, "top_critical", F.col("id"), {"score": F.col("anomaly_score"), "notified": F.col("notified")}),
+        _figures(detection_stats(h, acks), "stats", F.lit("all"), _columns(*stats))]
+    return reduce(DataFrame.unionAll, found)

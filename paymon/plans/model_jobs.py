@@ -14,6 +14,7 @@ from paymon.models import ensemble_model, hybrid, iforest, lof, ocsvm
 from paymon.operators import ensemble as ens
 from paymon.operators import reports
 from paymon.operators.features import scaler_params, standardize_moments
+from paymon.plans.common import rule_table
 from paymon.plans.feature_jobs import ensemble_feature_table
 from paymon.schemas import ENSEMBLE_RESULTS, MODEL_SCORES, RULE_RESULTS
 from paymon.session import cut_lineage, ensure_utc, run_folder, storage_root
@@ -129,11 +130,12 @@ def hybrid_detection_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_rows(rule_rows: DataFrame) -> DataFrame:
-    """Ensemble rows copied from rule results, for minutes the ensemble cannot score."""
+    """Ensemble rows copied from rule results, counts included, for minutes the ensemble cannot score."""
     synced = F.struct(*[F.lit(None).cast("double").alias(f) for f in ens.MODEL_FIELDS],
                       F.lit("rule_based").alias("synced_from")).cast(MODEL_SCORES)
     return rule_rows.select("id", "timestamp", "is_anomaly", "anomaly_score", "alert_level",
-                            synced.alias("model_scores"), F.lit(ens.ENSEMBLE_METHOD).alias("ensemble_method"))
+                            synced.alias("model_scores"), F.lit(ens.ENSEMBLE_METHOD).alias("ensemble_method"),
+                            F.col("counts").cast("map<string,double>").alias("counts"))
 
 
 def backfill_gaps(rule_results: DataFrame, ensemble_results: DataFrame, features: DataFrame,
@@ -176,9 +178,30 @@ def ensemble_cycle(features: DataFrame, results_path: str, rule_results: DataFra
 
 def ensemble_detection_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first cycle against a fresh result table: fit, score every minute, backfill."""
-    from paymon.plans.common import rule_table
     path = run_folder(spark, "ensemble_results")
     feats = ensemble_feature_table(spark, data_dir)
     _, rows = ensemble_cycle(feats, path, rule_table(spark, data_dir), None, True)
     return rows
 
+
+
+# ---------------------------------------------------------------- reports on the stored results
+
+def ensemble_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard figure on the ensemble's own results, read from the table that its cycle stored."""
+    path = run_folder(spark, "ensemble_results")
+    ensemble_cycle(ensemble_feature_table(spark, data_dir), path, rule_table(spark, data_dir), None, True)
+    return reports.ensemble_figures(store.read_table(spark, path, ENSEMBLE_RESULTS))
+
+
+def hybrid_results_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard figure on the hybrid detector's own results, read from the table that its cycle stored.
+
+    The detector scores each timestamp as reported, seconds included; lines
+    that share timestamp and status count with their mean.
+    """
+    ensure_utc(spark)
+    path = run_folder(spark, "hybrid_results")
+    lines = cut_lineage(tables.txn_counts(spark, data_dir).select("timestamp", "status", "count"))
+    hybrid_cycle(lines, path)
+    return reports.hybrid_figures(store.read_table(spark, path, HYBRID_RESULTS), tables.ack_requests(spark, data_dir))

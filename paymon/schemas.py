@@ -104,8 +104,12 @@ ENSEMBLE_RESULTS = T.StructType([
     T.StructField("alert_level", T.StringType()),
     T.StructField("model_scores", MODEL_SCORES),
     T.StructField("ensemble_method", T.StringType()),
+    # What the minute looked like when it was scored: six of its features, or the status counts of a mirrored result.
+    T.StructField("counts", T.MapType(T.StringType(), T.DoubleType())),
 ])
 
+SNAPSHOT_FEATURES = ("denial_rate", "failure_rate", "reversal_rate", "total_count", "rolling_denied_30m", "auth_51_rate")
+
 ACKNOWLEDGEMENTS = T.StructType([
     T.StructField("anomaly_id", T.LongType()),
     T.StructField("acked_at", T.TimestampType()),

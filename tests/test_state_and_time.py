@@ -73,10 +73,12 @@ def test_gaps_without_features_copy_the_rule_result(spark):
     from paymon.schemas import ENSEMBLE_RESULTS
 
     rules = spark.range(3).select("id", F.timestamp_seconds(F.col("id") * 60).alias("timestamp"), F.lit(True).alias("is_anomaly"),
-                                  F.lit(0.7).alias("anomaly_score"), F.lit("WARNING").alias("alert_level"))
+                                  F.lit(0.7).alias("anomaly_score"), F.lit("WARNING").alias("alert_level"),
+                                  F.create_map(F.lit("denied"), F.col("id")).alias("counts"))
     have = spark.createDataFrame([], ENSEMBLE_RESULTS)
     got = backfill_gaps(rules, have, None, None, limit=2).collect()
-    assert [(r.id, r.anomaly_score, r.model_scores.synced_from) for r in sorted(got)] == [(0, 0.7, "rule_based"), (1, 0.7, "rule_based")]
+    assert sorted((r.id, r.anomaly_score, r.model_scores.synced_from, r.counts["denied"]) for r in got) == [
+        (0, 0.7, "rule_based", 0.0), (1, 0.7, "rule_based", 1.0)]
 
 
 def test_instants_ignore_the_session_zone(spark):
