@@ -52,6 +52,22 @@ def test_knn_and_lof_match_brute_force(spark):
     assert set(np.argsort(-got)[:5]) == set(range(5))
 
 
+def test_neighbours_from_many_blocks_equal_brute_force(spark, monkeypatch):
+    for name, size in (("QUERY_CHUNK", 70), ("TRAIN_CHUNK", 45), ("QUERY_BLOCK", 32), ("MERGED_BLOCKS", 4)):
+        monkeypatch.setattr(knn, name, size)
+    x = _data(700, 3, 2)
+    queries = np.concatenate([x[:150], x[:30] + 0.5])
+    d = np.sqrt(((queries[:, None] - x[None]) ** 2).sum(-1))
+    for exclude in (False, True):
+        if exclude:
+            d[np.arange(len(queries)), np.arange(len(queries))] = np.inf
+        got = knn.knn(_points(spark, queries), _points(spark, x), 12, exclude_self=exclude).toPandas().set_index("key")
+        want = [np.lexsort((np.arange(len(x)), row))[:12] for row in d]
+        assert len(got) == len(queries)
+        assert all(list(got.loc[i, "nbr_keys"]) == list(want[i]) for i in range(len(queries)))
+        assert all(np.allclose(got.loc[i, "nbr_dists"], d[i, want[i]]) for i in range(len(queries)))
+
+
 def test_ocsvm_flags_about_nu(spark):
     x = _data(2000, 5, 2)
     pts = _points(spark, x)
