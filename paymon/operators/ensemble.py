@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymon.functions.numeric import round_half_even_exact
+from paymon.functions.quantiles import exact_percentiles
 from paymon.functions.timecols import minute_id
 
 MODEL_FIELDS = ("isolation_forest", "lof", "ocsvm", "autoencoder")
@@ -65,17 +66,17 @@ def fit_thresholds(train_scores: DataFrame, score_col: str = "score", approx: bo
                    accuracy: int = 1000) -> tuple[float | None, float | None, int]:
     """75th and 90th percentiles of training scores (linear interpolation) and n.
 
-    ``approx`` uses ``percentile_approx``: its rank error is at most
-    n / accuracy, for training sets too large for the exact aggregate.
+    The exact form narrows the range of each rank by counting, so no task holds
+    all scores. ``approx`` reads them once with ``percentile_approx``, whose rank
+    error is at most n / accuracy.
     """
-    if approx:
-        q = F.percentile_approx(score_col, [WARNING_PCT, CRITICAL_PCT], accuracy)
-    else:
-        q = F.percentile(score_col, F.array(F.lit(WARNING_PCT), F.lit(CRITICAL_PCT)))
-    row = train_scores.agg(q.alias("q"), F.count(F.lit(1)).alias("n")).first()
-    if row["q"] is None:
-        return None, None, int(row["n"])
-    return float(row["q"][0]), float(row["q"][1]), int(row["n"])
+    shares = [WARNING_PCT, CRITICAL_PCT]
+    n = train_scores.count()
+    found = (train_scores.agg(F.percentile_approx(score_col, shares, accuracy)).first()[0] if approx
+             else exact_percentiles(train_scores, score_col, shares))
+    if found is None:
+        return None, None, n
+    return float(found[0]), float(found[1]), n
 
 
 def level_of(score: Column, warning: float | None, critical: float | None) -> Column:
