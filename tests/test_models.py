@@ -1,5 +1,7 @@
 """Model properties: planted outliers rank first, exact neighbours, LOF against NumPy."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 
@@ -68,6 +70,20 @@ def test_neighbours_from_many_blocks_equal_brute_force(spark, monkeypatch):
         assert all(np.allclose(got.loc[i, "nbr_dists"], d[i, want[i]]) for i in range(len(queries)))
 
 
+def test_memory_for_pivot_distances_does_not_follow_the_batch():
+    rng = np.random.default_rng(4)
+    pivots, x = rng.normal(size=(knn.MAX_PIVOTS, 23)), rng.normal(size=(10_000, 23))
+    batch = pd.DataFrame({"key": range(len(x)), "features": list(x)})
+    rows = 0
+    tracemalloc.start()
+    for part in knn._candidates(iter([batch]), pivots, np.ones(len(pivots)), np.zeros(len(pivots)), 20):
+        rows += len(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(x)
+    assert peak < 80e6
+
+
 def test_ocsvm_flags_about_nu(spark):
     x = _data(2000, 5, 2)
     pts = _points(spark, x)
